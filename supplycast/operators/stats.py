@@ -20,17 +20,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 20_000
+# Groups with at most this many values use Spark's exact percentile directly.
+EXACT_MAX_ROWS = 1_000_000
 
 
 def grouped_quantiles(df: DataFrame, keys: list[str], value: str,
-                      quantiles: dict[str, float], accuracy: int = APPROX_ACCURACY) -> DataFrame:
+                      quantiles: dict[str, float], accuracy: int = APPROX_ACCURACY,
+                      exact_max_rows: int = EXACT_MAX_ROWS) -> DataFrame:
     """Return ``keys`` + one column per named quantile of non-null ``value`` per group.
 
-    Groups whose values are all null get null quantiles (and still appear once).
+    Groups whose values are all null get null quantiles (and still appear once). Groups
+    of at most ``exact_max_rows`` values are answered by Spark's exact percentile, whose
+    buffer is then bounded; larger groups use the bracketing passes.
     """
     names = list(quantiles)
-    v = F.col(value)
-    base = df.select(*keys, v.cast("double").alias("_v"))
+    base = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    counts = base.groupBy(*keys).agg(F.count("_v").alias("_n"))
+    sized = base.join(counts, keys, "inner")
+    small = (sized.filter(F.col("_n") <= exact_max_rows)
+                  .groupBy(*keys)
+                  .agg(*[F.percentile("_v", quantiles[n]).alias(n) for n in names]))
+    large = _bracketed(sized.filter(F.col("_n") > exact_max_rows).drop("_n"), keys, quantiles,
+                       accuracy)
+    return counts.select(*keys).join(small.unionByName(large), keys, "left")
+
+
+def _bracketed(base: DataFrame, keys: list[str], quantiles: dict[str, float],
+               accuracy: int) -> DataFrame:
+    """Exact quantiles of large groups from approximate brackets (see module doc)."""
+    names = list(quantiles)
     margin = 2.0 / accuracy
     probes = []
     for name in names:
@@ -53,7 +71,6 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str,
     stats = stats.select(*keys, "_n", F.array(*brackets).alias("_b"))
     per = stats.select(*keys, "_n", F.explode("_b").alias("b")).select(*keys, "_n", "b.*")
     per = per.filter(F.col("_n") > 0)
-    # values inside a bracket, or below it (counted only)
     joined = base.join(per, keys, "inner")
     inside = (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     below_counts = (joined.groupBy(*keys, "i")
@@ -71,7 +88,5 @@ def grouped_quantiles(df: DataFrame, keys: list[str], value: str,
                        F.max(F.when(hit2, F.col("_v"))).alias("_v2"),
                        F.first("frac").alias("frac")))
     result = picked.withColumn("_q", F.col("_v1") + F.col("frac") * (F.col("_v2") - F.col("_v1")))
-    wide = result.groupBy(*keys).agg(*[
+    return result.groupBy(*keys).agg(*[
         F.max(F.when(F.col("i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)])
-    groups = stats.select(*keys)
-    return groups.join(wide, keys, "left")

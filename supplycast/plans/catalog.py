@@ -5,9 +5,30 @@ Used by the command line (``python -m supplycast``) and the test suite.
 
 from __future__ import annotations
 
-from supplycast.plans import allocation, evaluation, ledger
+from supplycast.plans import allocation, evaluation, ledger, series
 
 JOBS = {
+    "expanding_stat": series.expanding_stat,
+    "rolling_stat": series.rolling_stat,
+    "lag_features": series.lag_features,
+    "lag_median_filled": series.lag_median_filled,
+    "lagged_slope": series.lagged_slope,
+    "lead_label": series.lead_label,
+    "calendar_parts": series.calendar_parts,
+    "one_hot": series.one_hot,
+    "fill_gaps": series.fill_gaps,
+    "impute_median": series.impute_median,
+    "impute_linear": series.impute_linear,
+    "resample": series.resample,
+    "split_periods": series.split_periods,
+    "split_origins": series.split_origins,
+    "pooled_rolling": series.pooled_rolling,
+    "train_group_stats": series.train_group_stats,
+    "series_summary": series.series_summary,
+    "oversample": series.oversample,
+    "oversample_by_group": series.oversample_by_group,
+    "consumption_vs_reported_average": series.consumption_vs_reported_average,
+    "incomplete_period": series.incomplete_period,
     "clean_ledger": ledger.clean_ledger,
     "ledger_flag_rates": ledger.ledger_flag_rates,
     "plan_allocation": allocation.plan_allocation,
@@ -25,6 +46,27 @@ JOBS = {
 }
 
 KEYS = {
+    "expanding_stat": ["org_unit", "product", "date"],
+    "rolling_stat": ["org_unit", "product", "date"],
+    "lag_features": ["org_unit", "product", "date"],
+    "lag_median_filled": ["org_unit", "product", "date"],
+    "lagged_slope": ["org_unit", "product", "date"],
+    "lead_label": ["org_unit", "product", "date"],
+    "calendar_parts": ["org_unit", "product", "date"],
+    "one_hot": ["org_unit", "product", "date"],
+    "fill_gaps": ["org_unit", "product", "date"],
+    "impute_median": ["org_unit", "product", "date"],
+    "impute_linear": ["org_unit", "product", "date"],
+    "resample": ["org_unit", "product", "period"],
+    "split_periods": ["org_unit", "product", "date"],
+    "split_origins": ["org_unit", "product", "date"],
+    "pooled_rolling": ["org_unit", "product", "date"],
+    "train_group_stats": ["org_unit", "product", "date"],
+    "series_summary": ["org_unit", "product", "date"],
+    "oversample": ["org_unit", "product", "date", "copy"],
+    "oversample_by_group": ["org_unit", "product", "date", "copy"],
+    "consumption_vs_reported_average": ["org_unit", "product", "date"],
+    "incomplete_period": ["frequency"],
     "clean_ledger": ["org_unit", "product", "date"],
     "ledger_flag_rates": ["product", "date"],
     "plan_allocation": ["date", "product", "hf_pk"],

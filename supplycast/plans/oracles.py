@@ -12,11 +12,32 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
+def _fragments() -> dict[str, str]:
+    """Shared common-table expressions, spliced in where a file writes ``@name``."""
+    with open(os.path.join(SQL_DIR, "_fragments.sql")) as fh:
+        text = fh.read()
+    parts, name, lines = {}, None, []
+    for line in text.splitlines():
+        if line.startswith("-- @"):
+            if name:
+                parts[name] = "\n".join(lines).strip()
+            name, lines = line[4:].split(":")[0].strip(), []
+        else:
+            lines.append(line)
+    if name:
+        parts[name] = "\n".join(lines).strip()
+    return parts
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL text."""
+    fragments = _fragments()
     out = {}
     for fname in sorted(os.listdir(SQL_DIR)):
-        if fname.endswith(".sql"):
+        if fname.endswith(".sql") and not fname.startswith("_"):
             with open(os.path.join(SQL_DIR, fname)) as fh:
-                out[fname[:-4]] = fh.read()
+                text = fh.read()
+            for name, body in fragments.items():
+                text = text.replace(f"@{name}", body)
+            out[fname[:-4]] = text
     return out

@@ -22,7 +22,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
+    if not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") and pd.isna(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
