@@ -5,9 +5,27 @@ Used by the command line (``python -m supplycast``) and the test suite.
 
 from __future__ import annotations
 
-from supplycast.plans import allocation, evaluation, ledger, series
+from supplycast.plans import allocation, evaluation, ledger, linkage, panel, series
 
 JOBS = {
+    "ingest_reports": panel.ingest_reports,
+    "prepare_panel": panel.prepare_panel,
+    "trim_outliers_approx": panel.trim_outliers_approx,
+    "facility_completeness": panel.facility_completeness,
+    "missing_rate": panel.missing_rate,
+    "reported_average": panel.reported_average,
+    "product_category": panel.product_category,
+    "encode_ordinal": panel.encode_ordinal,
+    "unpivot_keyword": panel.unpivot_keyword,
+    "sum_rollup": panel.sum_rollup,
+    "parse_points": linkage.parse_points,
+    "geo_match": linkage.geo_match,
+    "split_facility_name": linkage.split_facility_name,
+    "ledger_to_panel": linkage.ledger_to_panel,
+    "crosswalk_conflicts": linkage.crosswalk_conflicts,
+    "unlinked_facilities": linkage.unlinked_facilities,
+    "stockouts_by_district": linkage.stockouts_by_district,
+    "reporting_facilities_approx": linkage.reporting_facilities_approx,
     "expanding_stat": series.expanding_stat,
     "rolling_stat": series.rolling_stat,
     "lag_features": series.lag_features,
@@ -46,6 +64,24 @@ JOBS = {
 }
 
 KEYS = {
+    "ingest_reports": ["hf_pk", "org_unit", "date", "element"],
+    "prepare_panel": ["hf_pk", "product", "date"],
+    "trim_outliers_approx": ["hf_pk", "product", "date"],
+    "facility_completeness": ["hf_pk"],
+    "missing_rate": ["date"],
+    "reported_average": ["hf_pk", "date", "product"],
+    "product_category": ["hf_pk", "product", "date"],
+    "encode_ordinal": ["column", "label"],
+    "unpivot_keyword": ["hf_pk", "date", "element"],
+    "sum_rollup": ["product", "date"],
+    "parse_points": ["org_unit_id"],
+    "geo_match": ["org_unit_id"],
+    "split_facility_name": ["org_unit_id"],
+    "ledger_to_panel": ["org_unit", "date", "product", "hf_pk"],
+    "crosswalk_conflicts": ["kind", "value"],
+    "unlinked_facilities": ["org_unit"],
+    "stockouts_by_district": ["district", "product", "date"],
+    "reporting_facilities_approx": ["district", "date"],
     "expanding_stat": ["org_unit", "product", "date"],
     "rolling_stat": ["org_unit", "product", "date"],
     "lag_features": ["org_unit", "product", "date"],

@@ -47,3 +47,69 @@ ledger_cells AS (
 ), default_cutoff AS (
     SELECT CAST(max(date) - INTERVAL 2 MONTH AS DATE) AS cutoff, max(date) AS latest FROM clean_ledger
 )
+-- @ingest: deduplicated cells of the listed products linked through confirmed crosswalk rows.
+ingest_tagged AS (
+    SELECT r.org_unit, r.org_unit_name, r.period, coalesce(r.data_name, e.name) AS element,
+           m.product_code AS product,
+           CASE WHEN regexp_matches(regexp_replace(r.value, '^\s+|\s+$', '', 'g'),
+                                    '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                THEN CAST(regexp_replace(r.value, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS number
+    FROM stock_reports r
+    LEFT JOIN data_elements e ON e.data_element_id = r.data_element
+    JOIN medicines m ON contains(coalesce(r.data_name, e.name), m.product_name)
+), ingest_cells AS (
+    SELECT org_unit, period, element, product, max(org_unit_name) AS org_unit_name, max(number) AS value,
+           count(DISTINCT number) + max(CASE WHEN number IS NULL THEN 1 ELSE 0 END) AS n_values
+    FROM ingest_tagged GROUP BY org_unit, period, element, product
+), ingested AS (
+    SELECT x.hf_pk, c.org_unit, c.org_unit_name AS fac_name, string_split(c.org_unit_name, ' ')[-1] AS fac_type,
+           x.region, x.district, x.chiefdom, x.lat AS latitude, x.lon AS longitude,
+           make_date(c.period // 100, c.period % 100, 1) AS date, c.product, c.element, c.value
+    FROM ingest_cells c
+    JOIN (SELECT DISTINCT * FROM facility_crosswalk) x ON x.id_dhis2 = c.org_unit AND x.confirmed = 'Y'
+    WHERE c.period % 100 BETWEEN 1 AND 12 AND c.period >= 100 AND c.n_values <= 1
+      AND NOT contains(c.element, 'Comments')
+      AND string_split(c.org_unit_name, ' ')[-1] IN ('MCHP', 'CHP', 'CHC', 'Hospital', 'Clinic')
+)
+-- @panel: per facility, product and month measures, the masked quantity and the trimmed panel.
+panel_kinds AS (
+    SELECT *, CASE WHEN contains(element, '- 3 Months') THEN 'avg3'
+                   WHEN contains(element, '- 6 Months') THEN 'avg6'
+                   WHEN contains(element, 'Opening') THEN 'A'
+                   WHEN contains(element, 'Received') THEN 'B'
+                   WHEN contains(element, 'Dispensed') THEN 'D'
+                   WHEN contains(element, 'Losses') THEN 'C'
+                   WHEN contains(element, 'Closing') THEN 'E'
+                   WHEN contains(element, 'Days') THEN 'F' END AS kind
+    FROM ingested
+), panel_measures AS (
+    SELECT hf_pk, product, date,
+           avg(value) FILTER (WHERE kind = 'A') AS A, avg(value) FILTER (WHERE kind = 'B') AS B,
+           avg(value) FILTER (WHERE kind = 'C') AS C, avg(value) FILTER (WHERE kind = 'D') AS D,
+           avg(value) FILTER (WHERE kind = 'E') AS E, avg(value) FILTER (WHERE kind = 'F') AS F,
+           avg(value) FILTER (WHERE kind = 'avg3') AS avg3, avg(value) FILTER (WHERE kind = 'avg6') AS avg6,
+           max(CASE WHEN kind = 'D' THEN 1 ELSE 0 END) AS has_D,
+           max(CASE WHEN kind = 'avg3' THEN 1 ELSE 0 END) AS has_avg3,
+           max(CASE WHEN kind = 'avg6' THEN 1 ELSE 0 END) AS has_avg6,
+           max(fac_name) AS fac_name, max(fac_type) AS fac_type, max(region) AS region,
+           max(district) AS district, max(chiefdom) AS chiefdom, max(latitude) AS latitude,
+           max(longitude) AS longitude
+    FROM panel_kinds GROUP BY hf_pk, product, date
+), panel_masked AS (
+    SELECT *, CASE WHEN coalesce(A, 0) + coalesce(B, 0) + coalesce(C, 0) + coalesce(D, 0) + coalesce(E, 0) + coalesce(F, 0) != 0
+                    AND (coalesce(A + B - E = D, false) OR coalesce(B + C = D + E, false))
+                    AND NOT coalesce(F > 0, false)
+               THEN D END AS quantity
+    FROM panel_measures
+), panel_untrimmed AS (
+    SELECT hf_pk, fac_name, fac_type, region, district, chiefdom, coalesce(latitude, 0) AS latitude,
+           coalesce(longitude, 0) AS longitude, product, date, quantity,
+           coalesce(avg3, 0) AS avg_3months, coalesce(avg6, 0) AS avg_6months
+    FROM panel_masked WHERE has_avg3 = 1 AND has_avg6 = 1 AND quantity IS NOT NULL
+), panel_thresholds AS (
+    SELECT product, fac_type, quantile_cont(quantity, 0.95) AS thr
+    FROM panel_untrimmed WHERE quantity != 0 GROUP BY product, fac_type
+), panel AS (
+    SELECT u.* FROM panel_untrimmed u LEFT JOIN panel_thresholds t USING (product, fac_type)
+    WHERE t.thr IS NULL OR u.quantity <= t.thr
+)

@@ -40,7 +40,8 @@ def stage_path(spark: SparkSession, name: str, source: str = "") -> str:
     return f"{shared_dir(spark)}/supplycast-stages/{name}-{tag}"
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
+def stage_exists(spark: SparkSession, path: str) -> bool:
+    """True when a finished (committed) table exists at ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -67,7 +68,7 @@ def materialize(spark: SparkSession, name: str, build: Callable[[], DataFrame],
     folder the tables came from) so that different inputs never share a stage.
     """
     path = stage_path(spark, name, source)
-    if redo or not _finished(spark, path):
+    if redo or not stage_exists(spark, path):
         write_table(build(), path, partition_by=partition_by)
     return spark.read.parquet(path)
 
