@@ -8,6 +8,8 @@ from __future__ import annotations
 from supplycast.plans import allocation, evaluation, ledger, linkage, panel, series
 
 JOBS = {
+    "error_by_category": evaluation.error_by_category,
+    "baseline_improvement": evaluation.baseline_improvement,
     "ingest_reports": panel.ingest_reports,
     "prepare_panel": panel.prepare_panel,
     "trim_outliers_approx": panel.trim_outliers_approx,
@@ -64,6 +66,8 @@ JOBS = {
 }
 
 KEYS = {
+    "error_by_category": ["category"],
+    "baseline_improvement": ["product"],
     "ingest_reports": ["hf_pk", "org_unit", "date", "element"],
     "prepare_panel": ["hf_pk", "product", "date"],
     "trim_outliers_approx": ["hf_pk", "product", "date"],

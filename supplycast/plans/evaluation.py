@@ -50,3 +50,27 @@ def over_under(spark: SparkSession, root: str) -> DataFrame:
 def split_metrics(spark: SparkSession, root: str, cutoff: str = "2022-01-01") -> DataFrame:
     """R2, RMSE and median APE on the months before and after a cutoff."""
     return M.split_metrics(_scored(spark, root), cutoff)
+
+
+def _scored_with_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Scored forecasts with the reported 3-month average as baseline b and the category."""
+    from pyspark.sql import functions as F
+
+    from supplycast.operators.common import broadcast_if_small
+    from supplycast.plans.panel import reported_average
+
+    base = (reported_average(spark, root, 3).filter(F.col("value").isNotNull())
+            .select("hf_pk", "product", "date", F.col("value").alias("b")))
+    meds = Tables(spark, root).medicines.select(F.col("product_code").alias("product"), "category")
+    return (_scored(spark, root).join(base, ["hf_pk", "product", "date"], "inner")
+            .join(broadcast_if_small(meds), "product", "left"))
+
+
+def error_by_category(spark: SparkSession, root: str, threshold: float = 1.0) -> DataFrame:
+    """Median APE of the forecast and of the reported average, per product category."""
+    return M.error_by_category(_scored_with_baseline(spark, root), threshold)
+
+
+def baseline_improvement(spark: SparkSession, root: str, threshold: float = 0.0) -> DataFrame:
+    """Per product, the forecast's improvement over the reported 3-month average."""
+    return M.baseline_improvement(_scored_with_baseline(spark, root), threshold)

@@ -113,3 +113,66 @@ panel_kinds AS (
     SELECT u.* FROM panel_untrimmed u LEFT JOIN panel_thresholds t USING (product, fac_type)
     WHERE t.thr IS NULL OR u.quantity <= t.thr
 )
+-- @allocation: hash-keyed draws, rank totals and the least-shortfall allocation per forecast row.
+budget_rows AS (
+    SELECT DISTINCT product, CAST(strptime(trim(date_f), '%-m/%-d/%y') AS DATE) AS date, budget
+    FROM stock_budget
+), budgets AS (
+    SELECT product, date, max(budget) AS budget FROM budget_rows GROUP BY product, date
+), forecasts AS (
+    SELECT DISTINCT ON (date, product, hf_pk) hf_pk, product, date, target, tree_demand
+    FROM tree_forecasts
+), spread AS (
+    SELECT hf_pk, product, max(CASE WHEN NOT isnan(standard_d) THEN standard_d END) AS sd
+    FROM demand_spread GROUP BY hf_pk, product
+), rows AS (
+    SELECT f.date, f.product, f.hf_pk,
+           list_sum(f.tree_demand) / len(f.tree_demand) AS mu,
+           CASE WHEN s.sd > 80 THEN s.sd ELSE 80 END AS sigma,
+           b.budget
+    FROM forecasts f
+    LEFT JOIN spread s ON s.hf_pk = f.hf_pk AND s.product = f.product
+    LEFT JOIN budgets b ON b.date = f.date AND b.product = f.product
+), hashed AS (
+    SELECT r.*, g.s,
+           md5('10:' || strftime(r.date, '%Y-%m-%d') || ':' || r.product || ':' || r.hf_pk || ':' || g.s) AS h
+    FROM rows r, generate_series(1, 500) AS g(s)
+    WHERE r.budget IS NOT NULL
+), draws AS (
+    SELECT date, product, hf_pk, budget,
+           greatest(0.0, mu + sigma * sqrt(-2 * ln((CAST(('0x' || substr(h, 1, 8)) AS BIGINT) + 0.5) / 4294967296.0))
+                                 * cos(2 * pi() * (CAST(('0x' || substr(h, 9, 8)) AS BIGINT) + 0.5) / 4294967296.0)) AS v
+    FROM hashed
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date, product, hf_pk ORDER BY v) AS k FROM draws
+), totals AS (
+    SELECT date, product, k, sum(v) AS t, max(budget) AS budget FROM ranked GROUP BY date, product, k
+), params AS (
+    SELECT date, product, max(budget) AS budget, count(*) AS s,
+           count(*) FILTER (WHERE t <= budget) AS j,
+           coalesce(max(t) FILTER (WHERE t <= budget), 0) AS t_prev,
+           min(t) FILTER (WHERE t > budget) AS t_next
+    FROM totals GROUP BY date, product
+), picks AS (
+    SELECT r.date, r.product, r.hf_pk,
+           coalesce(max(r.v) FILTER (WHERE r.k = p.j), 0) AS q_prev,
+           max(r.v) FILTER (WHERE r.k = p.j + 1) AS q_next,
+           max(r.v) FILTER (WHERE r.k = p.s) AS q_last,
+           max(p.j) AS j, max(p.s) AS s, max(p.budget) AS budget, max(p.t_prev) AS t_prev, max(p.t_next) AS t_next
+    FROM ranked r JOIN params p ON p.date = r.date AND p.product = r.product
+    GROUP BY r.date, r.product, r.hf_pk
+), allocation_rows AS (
+    SELECT f.date, f.product, f.hf_pk, f.target,
+           CASE WHEN pk.hf_pk IS NULL THEN NULL
+                WHEN pk.j >= pk.s THEN pk.q_last
+                ELSE pk.q_prev + (pk.budget - pk.t_prev) / (pk.t_next - pk.t_prev) * (pk.q_next - pk.q_prev)
+           END AS allocation
+    FROM forecasts f
+    LEFT JOIN picks pk ON pk.date = f.date AND pk.product = f.product AND pk.hf_pk = f.hf_pk
+)
+-- @scored: stored forecasts with an actual; p is the mean tree prediction, y the target.
+scored AS (
+    SELECT hf_pk, product, date, list_sum(tree_demand) / len(tree_demand) AS p, target AS y
+    FROM (SELECT DISTINCT ON (hf_pk, product, date) * FROM tree_forecasts)
+    WHERE target IS NOT NULL
+)
