@@ -246,3 +246,43 @@ def decode_codes(df: DataFrame, codes: DataFrame, columns: list[str]) -> DataFra
         m = small.filter(F.col("column") == c).select(F.col("code").alias(c), F.col("label").alias("_label"))
         out = out.join(m, c, "left").withColumn(c, F.col("_label")).drop("_label")
     return out.select(*df.columns)
+
+
+def model_features(panel: DataFrame, keys: list[str], lead: int = 1, value: str = "quantity",
+                   text_columns: list[str] = (), pool_keys: list[str] = ["product"],
+                   codes: DataFrame | None = None) -> DataFrame:
+    """The forecast feature table of a monthly panel.
+
+    Per series (one window, one shuffle by series key): expanding mean, rolling means of
+    2 to 6 rows, six lags filled with the expanding mean, rolling stds of 3 and 6 rows,
+    the slope over 3 rows; calendar parts of the month; rolling means of the pooled
+    (per product) monthly total over 2 to 6 and 10 months; text columns replaced by
+    codes. ``target`` is the value ``lead`` calendar months later (null if absent), and
+    ``date`` then moves forward by ``lead``, so each row is dated by the month it
+    forecasts.
+    """
+    w = Window.partitionBy(*keys).orderBy("date")
+    v = F.col(value)
+    expanding = F.avg(v).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cols = {f"{value}_mean": expanding}
+    for k in range(2, 7):
+        cols[f"{value}_mean_{k}"] = F.avg(v).over(w.rowsBetween(1 - k, Window.currentRow))
+    for j in range(1, 7):
+        cols[f"lag_{j}"] = F.coalesce(F.lag(v, j).over(w), expanding)
+    for k in (3, 6):
+        cols[f"{value}_std_{k}"] = F.coalesce(F.stddev_samp(v).over(w.rowsBetween(1 - k, Window.currentRow)),
+                                              F.lit(0.0))
+    cols["slope_3"] = F.coalesce((v - F.lag(v, 3).over(w)) / 3, F.lit(0.0))
+    out = panel.withColumns(cols)
+    out = lead_label(out, lead=lead, value=value, align="calendar", keys=keys)
+    out = calendar_parts(out)
+    totals = panel.groupBy(*pool_keys, "date").agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("_total"))
+    pw = Window.partitionBy(*pool_keys).orderBy("date")
+    pooled = totals.select(*pool_keys, "date", *[
+        F.avg("_total").over(pw.rowsBetween(1 - k, Window.currentRow)).alias(f"avg_per_product_{k}")
+        for k in (2, 3, 4, 5, 6, 10)])
+    out = out.join(broadcast_if_small(pooled), pool_keys + ["date"], "left")
+    if text_columns:
+        codes = codes if codes is not None else encode_ordinal(panel, list(text_columns))
+        out = apply_codes(out, codes, list(text_columns))
+    return out.withColumn("date", F.add_months("date", lead))

@@ -5,9 +5,17 @@ Used by the command line (``python -m supplycast``) and the test suite.
 
 from __future__ import annotations
 
-from supplycast.plans import allocation, evaluation, ledger, linkage, panel, series
+from supplycast.plans import allocation, evaluation, forecasting, ledger, linkage, panel, series
 
 JOBS = {
+    "build_features": forecasting.build_features,
+    "forecast_ensemble": forecasting.forecast_ensemble,
+    "forecast": forecasting.forecast,
+    "forecast_district": forecasting.forecast_district,
+    "holdout_fit": forecasting.holdout_fit,
+    "fit_boosted": forecasting.fit_boosted,
+    "stack_trees": forecasting.stack_trees,
+    "decision_aware_plan": forecasting.decision_aware_plan,
     "error_by_category": evaluation.error_by_category,
     "baseline_improvement": evaluation.baseline_improvement,
     "ingest_reports": panel.ingest_reports,
@@ -66,6 +74,14 @@ JOBS = {
 }
 
 KEYS = {
+    "build_features": ["hf_pk", "product", "date"],
+    "forecast_ensemble": ["hf_pk", "product", "date"],
+    "forecast": ["hf_pk", "product", "date"],
+    "forecast_district": ["district", "product", "date"],
+    "holdout_fit": ["hf_pk", "product", "date"],
+    "fit_boosted": ["hf_pk", "product", "date"],
+    "stack_trees": ["hf_pk", "product", "date"],
+    "decision_aware_plan": ["date", "product", "hf_pk"],
     "error_by_category": ["category"],
     "baseline_improvement": ["product"],
     "ingest_reports": ["hf_pk", "org_unit", "date", "element"],
