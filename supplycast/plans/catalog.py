@@ -6,8 +6,13 @@ Used by the command line (``python -m supplycast``) and the test suite.
 from __future__ import annotations
 
 from supplycast.plans import allocation, evaluation, forecasting, ledger, linkage, panel, series
+from supplycast.streaming import reports as streams
 
 JOBS = {
+    "stream_latest_cells": streams.stream_latest_cells,
+    "stream_monthly_dispensed": streams.stream_monthly_dispensed,
+    "stream_ledger_upsert": streams.stream_ledger_upsert,
+    "stream_late_reports": streams.stream_late_reports,
     "build_features": forecasting.build_features,
     "forecast_ensemble": forecasting.forecast_ensemble,
     "forecast": forecasting.forecast,
@@ -74,6 +79,10 @@ JOBS = {
 }
 
 KEYS = {
+    "stream_latest_cells": ["org_unit", "period", "data_element"],
+    "stream_monthly_dispensed": ["product", "date"],
+    "stream_ledger_upsert": ["org_unit", "product", "date"],
+    "stream_late_reports": ["org_unit", "period"],
     "build_features": ["hf_pk", "product", "date"],
     "forecast_ensemble": ["hf_pk", "product", "date"],
     "forecast": ["hf_pk", "product", "date"],

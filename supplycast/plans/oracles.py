@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+STREAM_SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "streaming", "sql")
 
 
 def _fragments() -> dict[str, str]:
@@ -33,9 +34,10 @@ def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL text."""
     fragments = _fragments()
     out = {}
-    for fname in sorted(os.listdir(SQL_DIR)):
+    files = [(SQL_DIR, f) for f in os.listdir(SQL_DIR)] + [(STREAM_SQL_DIR, f) for f in os.listdir(STREAM_SQL_DIR)]
+    for folder, fname in sorted(files, key=lambda x: x[1]):
         if fname.endswith(".sql") and not fname.startswith("_"):
-            with open(os.path.join(SQL_DIR, fname)) as fh:
+            with open(os.path.join(folder, fname)) as fh:
                 text = fh.read()
             for name, body in fragments.items():
                 text = text.replace(f"@{name}", body)
