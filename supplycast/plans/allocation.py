@@ -9,8 +9,10 @@ instead of recomputing the draws.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplycast.operators import allocation as A
+from supplycast.operators import risk_allocation as R
 from supplycast.sources.stages import materialize, stage_path, write_table
 from supplycast.sources.tables import Tables
 
@@ -60,3 +62,39 @@ def budget_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per month and product: budget against forecast demand, allocation and unmet demand."""
     t = Tables(spark, root)
     return A.budget_coverage(t.tree_forecasts, t.budget(), allocation_table(spark, root))
+
+
+def allocate_quadratic(spark: SparkSession, root: str, n_scenarios: int = 500, seed: int = 10) -> DataFrame:
+    """Allocation minimising the sum of squared shortfalls over the demand scenarios."""
+    t = Tables(spark, root)
+    tag = f"{root}|S={n_scenarios}|seed={seed}"
+    table = materialize(spark, "allocation_quadratic", lambda: R.allocate_quadratic(
+        spark, t.tree_forecasts, t.demand_spread, t.budget(), n_scenarios, seed), source=tag)
+    return table.select("date", "product", "hf_pk", "allocation")
+
+
+def allocate_cvar_facilities(spark: SparkSession, root: str, n_scenarios: int = 500, seed: int = 10) -> DataFrame:
+    """Allocation minimising the tail risk (CVaR) of facilities' total shortfall."""
+    t = Tables(spark, root)
+    tag = f"{root}|S={n_scenarios}|seed={seed}"
+    table = materialize(spark, "allocation_cvar_facilities", lambda: R.allocate_cvar_facilities(
+        spark, t.tree_forecasts, t.demand_spread, t.budget(), n_scenarios, seed), source=tag)
+    return table.select("date", "product", "hf_pk", "allocation", "objective")
+
+
+def allocate_cvar_scenarios(spark: SparkSession, root: str, n_scenarios: int = 500, seed: int = 10) -> DataFrame:
+    """Allocation minimising the tail risk (CVaR) of total shortfall across scenarios.
+
+    The per-problem objective, lower bound and remaining duality gap are written as a
+    report next to the allocation.
+    """
+    t = Tables(spark, root)
+    tag = f"{root}|S={n_scenarios}|seed={seed}"
+    table = materialize(spark, "allocation_cvar_scenarios", lambda: R.allocate_cvar_scenarios(
+        spark, t.tree_forecasts, t.demand_spread, t.budget(), n_scenarios, seed), source=tag)
+    report = (table.groupBy("date", "product")
+                   .agg(F.first("objective", ignorenulls=True).alias("objective"),
+                        F.first("lower_bound", ignorenulls=True).alias("lower_bound"))
+                   .withColumn("duality_gap", F.col("objective") - F.col("lower_bound")))
+    write_table(report, stage_path(spark, "cvar_scenarios_gap", tag))
+    return table.select("date", "product", "hf_pk", "allocation", "objective")

@@ -9,6 +9,10 @@ from supplycast.plans import allocation, evaluation, forecasting, ledger, linkag
 from supplycast.streaming import reports as streams
 
 JOBS = {
+    "unmet_demand": allocation.unmet_demand,
+    "allocate_quadratic": allocation.allocate_quadratic,
+    "allocate_cvar_facilities": allocation.allocate_cvar_facilities,
+    "allocate_cvar_scenarios": allocation.allocate_cvar_scenarios,
     "stream_latest_cells": streams.stream_latest_cells,
     "stream_monthly_dispensed": streams.stream_monthly_dispensed,
     "stream_ledger_upsert": streams.stream_ledger_upsert,
@@ -79,6 +83,10 @@ JOBS = {
 }
 
 KEYS = {
+    "unmet_demand": ["date", "product"],
+    "allocate_quadratic": ["date", "product", "hf_pk"],
+    "allocate_cvar_facilities": ["date", "product", "hf_pk"],
+    "allocate_cvar_scenarios": ["date", "product", "hf_pk"],
     "stream_latest_cells": ["org_unit", "period", "data_element"],
     "stream_monthly_dispensed": ["product", "date"],
     "stream_ledger_upsert": ["org_unit", "product", "date"],
