@@ -9,6 +9,8 @@ from supplycast.plans import allocation, evaluation, forecasting, ledger, linkag
 from supplycast.streaming import reports as streams
 
 JOBS = {
+    "arima_feature": series.arima_feature,
+    "tune_forest": forecasting.tune_forest,
     "unmet_demand": allocation.unmet_demand,
     "allocate_quadratic": allocation.allocate_quadratic,
     "allocate_cvar_facilities": allocation.allocate_cvar_facilities,
@@ -83,6 +85,8 @@ JOBS = {
 }
 
 KEYS = {
+    "arima_feature": ["org_unit", "product", "date"],
+    "tune_forest": ["trial"],
     "unmet_demand": ["date", "product"],
     "allocate_quadratic": ["date", "product", "hf_pk"],
     "allocate_cvar_facilities": ["date", "product", "hf_pk"],

@@ -187,3 +187,14 @@ def incomplete_period(spark: SparkSession, root: str) -> DataFrame:
     reports = Tables(spark, root).stock_reports.select("stored_at")
     return TS.incomplete_period(reports, frequency="MS").unionByName(
         TS.incomplete_period(reports, frequency="W"))
+
+
+def arima_feature(spark: SparkSession, root: str, cutoff: str | None = None,
+                  max_date: str | None = None) -> DataFrame:
+    """ARIMA(3,1,1) forecast per series for each month from the cutoff to the max date,
+    fitted on the months before the cutoff, with the training mean as fallback."""
+    from supplycast.operators.arima import arima_feature as fit
+    values = series_values(spark, root)
+    max_date = max_date or latest_month(values).isoformat()
+    cutoff = cutoff or default_cutoff(values)
+    return fit(values, cutoff, max_date)
