@@ -6,7 +6,7 @@ ledger masks and the outlier trim are column expressions plus one grouped quanti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplycast.functions.columns import classify_measure
@@ -36,17 +36,34 @@ def panel_measures(ingested: DataFrame) -> DataFrame:
     return rows.groupBy(*PANEL_KEYS).agg(*aggs, *present, *facility)
 
 
-def mask_quantity(measures: DataFrame) -> DataFrame:
-    """quantity = D, nulled by the three masks: false zeros (A-F sum to 0, nulls
-    skipped), an unbalanced ledger (neither A+B-E = D nor B+C = D+E; null fails) and
-    days out of stock (F > 0)."""
+def false_zero() -> Column:
+    """A to F sum to 0 with nulls skipped (offsetting values count too)."""
+    return sum((F.coalesce(F.col(x), F.lit(0.0)) for x in "ABCDEF"), F.lit(0.0)) == 0
+
+
+def unbalanced() -> Column:
+    """Neither A + B - E = D nor B + C = D + E; a null test counts as failed."""
     c = F.col
-    total = sum((F.coalesce(c(x), F.lit(0.0)) for x in "ABCDEF"), F.lit(0.0))
-    balanced = F.coalesce((c("A") + c("B") - c("E")) == c("D"), F.lit(False)) | \
-        F.coalesce((c("B") + c("C")) == (c("D") + c("E")), F.lit(False))
-    stocked_out = F.coalesce(c("F") > 0, F.lit(False))
-    keep = (total != 0) & balanced & ~stocked_out
-    return measures.withColumn("quantity", F.when(keep, c("D")))
+    return ~(F.coalesce((c("A") + c("B") - c("E")) == c("D"), F.lit(False))
+             | F.coalesce((c("B") + c("C")) == (c("D") + c("E")), F.lit(False)))
+
+
+def stocked_out() -> Column:
+    """Days out of stock F > 0; a null F keeps the row."""
+    return F.coalesce(F.col("F") > 0, F.lit(False))
+
+
+MASKS = {"false_zeros": false_zero, "unbalanced": unbalanced, "stockouts": stocked_out}
+
+
+def mask_quantity(measures: DataFrame, masks: tuple[str, ...] = tuple(MASKS)) -> DataFrame:
+    """quantity = D, nulled by the chosen masks: false zeros (A-F sum to 0, nulls
+    skipped), an unbalanced ledger (neither A+B-E = D nor B+C = D+E; null fails) and
+    days out of stock (F > 0). All three by default."""
+    bad = F.lit(False)
+    for m in masks:
+        bad = bad | MASKS[m]()
+    return measures.withColumn("quantity", F.when(~bad, F.col("D")))
 
 
 def drop_and_fill(masked: DataFrame) -> DataFrame:

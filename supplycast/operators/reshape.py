@@ -115,3 +115,39 @@ def reported_average(ingested: DataFrame, products: list[tuple[int, str]], month
     return (rows.groupBy("hf_pk", "date", "product").agg(F.avg("value").alias("value"))
                 .withColumn("element", label)
                 .select("hf_pk", "date", "product", "element", "value"))
+
+
+# Column families melted together: output column -> text the element name contains.
+MEASURE_FAMILIES = {"dispensed": "Quantity Dispensed", "avg_3months": "- 3 Months",
+                    "avg_6months": "- 6 Months"}
+
+
+def unpivot_measures(wide: DataFrame, products: list[tuple[int, str]],
+                     families: dict[str, str] = MEASURE_FAMILIES,
+                     keys: list[str] = ["hf_pk", "date"]) -> DataFrame:
+    """Melt several column families of the wide report at once: one row per wide row and
+    product whose name appears in a column of every family, one column per family.
+
+    A family's value is the mean of its non-null columns for that product (a product's
+    element may be spelt several ways), null when all are null. Column names are schema
+    metadata, so the family and product of each column are resolved on the driver and the
+    melt is a single ``inline`` of an array of structs: a projection, no join, no shuffle.
+    """
+    cols = [c for c in wide.columns if c not in keys]
+    structs = []
+    for code, name in products:
+        parts = {fam: [c for c in cols if name in c and word in c] for fam, word in families.items()}
+        if not all(parts.values()):
+            continue
+        values = []
+        for fam, members in parts.items():
+            cells = [F.col(f"`{c}`") for c in members]
+            total = sum((F.coalesce(x, F.lit(0.0)) for x in cells), F.lit(0.0))
+            n = sum((x.isNotNull().cast("int") for x in cells), F.lit(0))
+            values.append(F.when(n > 0, total / n).cast("double").alias(fam))
+        structs.append(F.struct(F.lit(code).cast("int").alias("product"), *values))
+    if not structs:
+        empty = [F.lit(None).cast("int").alias("product")] + \
+                [F.lit(None).cast("double").alias(f) for f in families]
+        return wide.select(*keys, *empty).limit(0)
+    return wide.select(*keys, F.inline(F.array(*structs)))

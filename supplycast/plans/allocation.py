@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplycast.operators import allocation as A
+from supplycast.operators.common import broadcast_if_small
 from supplycast.operators import risk_allocation as R
 from supplycast.sources.stages import materialize, stage_path, write_table
 from supplycast.sources.tables import Tables
@@ -43,6 +44,44 @@ def plan_allocation(spark: SparkSession, root: str) -> DataFrame:
     return allocation_table(spark, root).select("date", "product", "hf_pk", "allocation")
 
 
+def allocation_inputs(spark: SparkSession, root: str, sigma_floor: float = 80.0) -> DataFrame:
+    """One row per forecast row: the demand distribution (mean tree prediction mu, spread
+    sigma floored at ``sigma_floor``) and the month's budget of the product (null when the
+    budget upload has none, so the row gets no allocation)."""
+    t = Tables(spark, root)
+    budgets = A.validated_budget(t.budget())
+    rows = A.demand_distribution(t.tree_forecasts, t.demand_spread, sigma_floor)
+    return rows.join(broadcast_if_small(budgets), A.PROBLEM_KEYS, "left") \
+        .select("date", "product", "hf_pk", "target", "mu", "sigma", "budget")
+
+
+def demand_scenarios(spark: SparkSession, root: str, n_scenarios: int = 500, seed: int = 10,
+                     sigma_floor: float = 80.0) -> DataFrame:
+    """The demand scenarios behind the plan: one row per funded forecast row and scenario,
+    a normal draw around the forecast floored at 0 and keyed by the row's identity."""
+    rows = allocation_inputs(spark, root, sigma_floor).filter(F.col("budget").isNotNull())
+    drawn = A.demand_scenarios(rows, n_scenarios, seed)
+    return drawn.select("date", "product", "hf_pk",
+                        F.posexplode("draws").alias("scenario", "demand")) \
+        .withColumn("scenario", (F.col("scenario") + 1).cast("int"))
+
+
+def allocation_report(spark: SparkSession, root: str, product: int | None = None) -> DataFrame:
+    """The plan as a readable report: product and facility names beside each allocation,
+    sorted by product, month and largest allocation first; optionally one product."""
+    t = Tables(spark, root)
+    plan = plan_allocation(spark, root)
+    if product is not None:
+        plan = plan.filter(F.col("product") == product)
+    meds = t.medicines.select(F.col("product_code").alias("product"), "product_name")
+    fac = t.master_facilities.select("hf_pk", "facility_name", "district").dropDuplicates(["hf_pk"])
+    out = (plan.join(broadcast_if_small(meds), "product", "left")
+               .join(broadcast_if_small(fac), "hf_pk", "left"))
+    return out.select("date", "product", "product_name", "hf_pk", "facility_name", "district",
+                      "allocation") \
+        .orderBy("product", "date", F.col("allocation").desc_nulls_last(), "hf_pk")
+
+
 def unmet_demand(spark: SparkSession, root: str) -> DataFrame:
     """Unmet demand of the plan per date and product: sum of max(target - allocation, 0)."""
     return A.unmet_demand(allocation_table(spark, root))

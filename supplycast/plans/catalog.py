@@ -9,6 +9,18 @@ from supplycast.plans import allocation, evaluation, forecasting, ledger, linkag
 from supplycast.streaming import reports as streams
 
 JOBS = {
+    "dedupe_reports": panel.dedupe_reports,
+    "parse_period": panel.parse_period,
+    "mask_false_zeros": panel.mask_false_zeros,
+    "mask_unbalanced": panel.mask_unbalanced,
+    "mask_stockouts": panel.mask_stockouts,
+    "unpivot_measures": panel.unpivot_measures,
+    "decode_ordinal": panel.decode_ordinal,
+    "resolve_metadata": linkage.resolve_metadata,
+    "district_rollup": forecasting.district_rollup,
+    "allocation_inputs": allocation.allocation_inputs,
+    "demand_scenarios": allocation.demand_scenarios,
+    "allocation_report": allocation.allocation_report,
     "arima_feature": series.arima_feature,
     "tune_forest": forecasting.tune_forest,
     "unmet_demand": allocation.unmet_demand,
@@ -85,6 +97,18 @@ JOBS = {
 }
 
 KEYS = {
+    "dedupe_reports": ["period", "org_unit", "org_unit_name", "data_element", "data_name", "value", "year", "month", "stored_at"],
+    "parse_period": ["period", "year", "month"],
+    "mask_false_zeros": ["hf_pk", "product", "date"],
+    "mask_unbalanced": ["hf_pk", "product", "date"],
+    "mask_stockouts": ["hf_pk", "product", "date"],
+    "unpivot_measures": ["hf_pk", "date", "product"],
+    "decode_ordinal": ["hf_pk", "product", "date"],
+    "resolve_metadata": ["period", "org_unit", "org_unit_name", "data_element", "data_name", "value", "year", "month", "stored_at"],
+    "district_rollup": ["district", "product", "date"],
+    "allocation_inputs": ["date", "product", "hf_pk"],
+    "demand_scenarios": ["date", "product", "hf_pk", "scenario"],
+    "allocation_report": ["date", "product", "hf_pk"],
     "arima_feature": ["org_unit", "product", "date"],
     "tune_forest": ["trial"],
     "unmet_demand": ["date", "product"],

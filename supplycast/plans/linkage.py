@@ -3,12 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplycast.operators import linkage as K
+from supplycast.operators.common import broadcast_if_small
 from supplycast.plans.ledger import clean_ledger, flagged_ledger
+from supplycast.plans.panel import dedupe_reports
 from supplycast.sources.tables import Tables
 
 
+def resolve_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated report rows with the registers' names of their element and facility.
+
+    Exports that carry only ids get their names here; rows whose element or facility is
+    in neither register drop out. Both registers are small dimensions and are broadcast
+    once their row count is checked.
+    """
+    t = Tables(spark, root)
+    reports = dedupe_reports(spark, root)
+    elements = t.data_elements.select(F.col("data_element_id").alias("data_element"),
+                                      F.col("name").alias("element_name"))
+    units = t.org_units.select(F.col("org_unit_id").alias("org_unit"), F.col("name").alias("unit_name"))
+    return (reports.join(broadcast_if_small(elements), "data_element", "inner")
+                   .join(broadcast_if_small(units), "org_unit", "inner")
+                   .select(*reports.columns, "element_name", "unit_name"))
+
+
 def parse_points(spark: SparkSession, root: str) -> DataFrame:
     """Point coordinates of reporting facilities from their geometry text."""
     return K.parse_points(Tables(spark, root).org_units)

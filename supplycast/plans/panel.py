@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycast.functions.columns import classify_measure, product_list
+from supplycast.functions.columns import (classify_measure, month_start, month_start_from_period,
+                                          product_list)
 from supplycast.operators import features as FE
 from supplycast.operators import panel as P
 from supplycast.operators import reshape as R
@@ -47,6 +48,48 @@ def ingest_reports(spark: SparkSession, root: str, redo: bool = False) -> DataFr
     return ingested
 
 
+def dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows without the export's stray index columns, exact duplicates once.
+
+    An index column (``unnamed_*``) numbers rows of one export, so two copies of a report
+    differ only there; it is dropped before the distinct.
+    """
+    reports = Tables(spark, root).stock_reports
+    return reports.drop(*[c for c in reports.columns if c.lower().startswith("unnamed")]).distinct()
+
+
+def parse_period(spark: SparkSession, root: str) -> DataFrame:
+    """Month start of every distinct report period: from the ``yyyyMM`` period and from
+    the separate year and month; null where the period or month is not a real month."""
+    periods = Tables(spark, root).stock_reports.select("period", "year", "month").distinct()
+    return periods.select("period", "year", "month",
+                          month_start_from_period("period").alias("date_from_period"),
+                          month_start("year", "month").alias("date_from_parts"))
+
+
+def _masked_with(spark: SparkSession, root: str, mask: str) -> DataFrame:
+    measures = P.panel_measures(ingest_reports(spark, root))
+    return P.mask_quantity(measures, (mask,)).select("hf_pk", "product", "date", "A", "B", "C", "D",
+                                                      "E", "F", "quantity")
+
+
+def mask_false_zeros(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger measures A-F per facility, product and month with quantity = D, nulled where
+    A to F sum to zero (a report of all zeros is treated as not filled in)."""
+    return _masked_with(spark, root, "false_zeros")
+
+
+def mask_unbalanced(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger measures with quantity = D, nulled unless A + B - E = D or B + C = D + E."""
+    return _masked_with(spark, root, "unbalanced")
+
+
+def mask_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger measures with quantity = D, nulled in months with days out of stock (F > 0),
+    when dispensing understates demand."""
+    return _masked_with(spark, root, "stockouts")
+
+
 def wide_report(spark: SparkSession, root: str) -> DataFrame:
     """The wide report written by ingest: one row per facility and month, one column per element."""
     ingest_reports(spark, root)
@@ -120,6 +163,20 @@ def unpivot_keyword(spark: SparkSession, root: str, keyword: str = "Dispensed")
     return R.unpivot_keyword(wide_report(spark, root), keyword)
 
 
+def unpivot_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Dispensed quantity and both reported averages per facility, month and product,
+    melted from the wide report's element columns in one pass."""
+    products = product_list(Tables(spark, root).medicines)
+    return R.unpivot_measures(wide_report(spark, root), products)
+
+
+def decode_ordinal(spark: SparkSession, root: str) -> DataFrame:
+    """Panel text columns encoded to integer codes and decoded back to their labels."""
+    panel = prepare_panel(spark, root).select("hf_pk", "product", "date", *TEXT_COLUMNS)
+    codes = FE.encode_ordinal(panel, TEXT_COLUMNS)
+    return FE.decode_codes(FE.apply_codes(panel, codes, TEXT_COLUMNS), codes, TEXT_COLUMNS)
+
+
 def sum_rollup(spark: SparkSession, root: str, keys: list[str] = ["product", "date"]) -> DataFrame:
     """Sums of the panel's quantities by the keys (national totals per product and month)."""
     return TS.sum_rollup(prepare_panel(spark, root), keys, ["quantity", "avg_3months", "avg_6months"])

@@ -6,7 +6,10 @@ import itertools
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from supplycast.operators import allocation as A
+from supplycast.plans import allocation as plans
 
 DAY = dt.date(2021, 1, 1)
 
@@ -84,3 +87,23 @@ def test_duplicate_or_negative_budgets_are_rejected(spark):
             A.plan_allocation(fc, spread, budget, n_scenarios=5).collect()
     copies = spark.createDataFrame([(0, DAY, 10), (0, DAY, 10)], "product int, date date, budget long")
     assert A.plan_allocation(fc, spread, copies, n_scenarios=5).count() == 1
+
+
+def test_allocation_report_is_sorted_and_filters_one_product(spark, mid_dir):
+    report = plans.allocation_report(spark, mid_dir).collect()
+    order = [(r.product, r.date, -(r.allocation if r.allocation is not None else -1.0)) for r in report]
+    assert order == sorted(order)
+    one = plans.allocation_report(spark, mid_dir, product=report[0].product).collect()
+    assert {r.product for r in one} == {report[0].product}
+    assert len(one) == sum(r.product == report[0].product for r in report)
+
+
+def test_scenarios_are_the_draws_the_plan_ranks(spark, mid_dir):
+    scen = plans.demand_scenarios(spark, mid_dir, n_scenarios=7)
+    per_row = scen.groupBy("date", "product", "hf_pk").agg(
+        F.count("*").alias("n"), F.min("scenario").alias("lo"), F.max("scenario").alias("hi"),
+        F.min("demand").alias("low"))
+    assert per_row.filter((F.col("n") != 7) | (F.col("lo") != 1) | (F.col("hi") != 7)).count() == 0
+    assert per_row.filter(F.col("low") < 0).count() == 0
+    funded = plans.allocation_inputs(spark, mid_dir).filter(F.col("budget").isNotNull()).count()
+    assert per_row.count() == funded
