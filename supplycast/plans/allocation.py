@@ -44,6 +44,13 @@ def plan_allocation(spark: SparkSession, root: str) -> DataFrame:
     return allocation_table(spark, root).select("date", "product", "hf_pk", "allocation")
 
 
+def read_budget(spark: SparkSession, root: str) -> DataFrame:
+    """The budget upload checked and parsed: one budget per product and month. Exact copies
+    count once; a month that is not ``M/d/yy``, two different budgets for one product and
+    month, or a negative budget stops the job."""
+    return A.validated_budget(Tables(spark, root).budget())
+
+
 def allocation_inputs(spark: SparkSession, root: str, sigma_floor: float = 80.0) -> DataFrame:
     """One row per forecast row: the demand distribution (mean tree prediction mu, spread
     sigma floored at ``sigma_floor``) and the month's budget of the product (null when the

@@ -9,6 +9,12 @@ from supplycast.plans import allocation, evaluation, forecasting, ledger, linkag
 from supplycast.streaming import reports as streams
 
 JOBS = {
+    "ledger_flags": ledger.ledger_flags,
+    "series_completeness": panel.series_completeness,
+    "drop_and_fill": panel.drop_and_fill,
+    "join_admin_areas": panel.join_admin_areas,
+    "element_catalogue": panel.element_catalogue,
+    "read_budget": allocation.read_budget,
     "dedupe_reports": panel.dedupe_reports,
     "parse_period": panel.parse_period,
     "mask_false_zeros": panel.mask_false_zeros,
@@ -97,6 +103,12 @@ JOBS = {
 }
 
 KEYS = {
+    "ledger_flags": ["org_unit", "product", "date"],
+    "series_completeness": ["hf_pk", "product"],
+    "drop_and_fill": ["hf_pk", "product", "date"],
+    "join_admin_areas": ["hf_pk", "product", "date"],
+    "element_catalogue": ["element", "product"],
+    "read_budget": ["product", "date"],
     "dedupe_reports": ["period", "org_unit", "org_unit_name", "data_element", "data_name", "value", "year", "month", "stored_at"],
     "parse_period": ["period", "year", "month"],
     "mask_false_zeros": ["hf_pk", "product", "date"],

@@ -38,6 +38,11 @@ def clean_ledger(spark: SparkSession, root: str, redo: bool = False) -> DataFram
                        source=root, redo=redo)
 
 
+def ledger_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every ledger row with its zero, balance and stockout flags (1 = fails the rule)."""
+    return flagged_ledger(spark, root).select(*LEDGER_COLUMNS, "zero", "balance", "stockout_flag")
+
+
 def ledger_flag_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of facility-months failing each ledger rule, per product and month."""
     return L.ledger_flag_rates(flagged_ledger(spark, root))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycast.functions.columns import (classify_measure, month_start, month_start_from_period,
-                                          product_list)
+from supplycast.functions.columns import (classify_measure, element_name, match_products, month_start,
+                                          month_start_from_period, product_list)
 from supplycast.operators import features as FE
 from supplycast.operators import panel as P
 from supplycast.operators import reshape as R
@@ -90,6 +90,41 @@ def mask_stockouts(spark: SparkSession, root: str) -> DataFrame:
     return _masked_with(spark, root, "stockouts")
 
 
+def series_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per master facility and product, before masking: months the facility reported any
+    product, and how many of them lack a usable dispensed value for this product."""
+    ingest_reports(spark, root)
+    return spark.read.parquet(stage_path(spark, "series_completeness", root))
+
+
+def drop_and_fill(spark: SparkSession, root: str) -> DataFrame:
+    """The panel before the outlier trim: rows with a masked quantity and both reported
+    averages present; missing coordinates and averages become 0."""
+    return P.drop_and_fill(panel_masked(spark, root))
+
+
+def join_admin_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Panel rows with region, district and chiefdom taken from the master facility list
+    (the list is authoritative over the crosswalk's copy); unknown facilities drop out."""
+    master = Tables(spark, root).master_facilities.select("hf_pk", "region", "district", "chiefdom") \
+        .dropDuplicates(["hf_pk"])
+    panel = prepare_panel(spark, root).select("hf_pk", "product", "date", "quantity")
+    return panel.join(broadcast_if_small(master), "hf_pk", "inner")
+
+
+def element_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Every element name in the reports with the product it names and its ledger measure.
+
+    Names come from the export, or from the element register where the export has only
+    an id; a name naming no listed product is not in the catalogue.
+    """
+    t = Tables(spark, root)
+    names = element_name(t.stock_reports.select("data_element", "data_name"), t.data_elements) \
+        .select("element").filter(F.col("element").isNotNull()).distinct()
+    tagged = match_products(names, product_list(t.medicines))
+    return tagged.select("element", "product", classify_measure("element").alias("measure"))
+
+
 def wide_report(spark: SparkSession, root: str) -> DataFrame:
     """The wide report written by ingest: one row per facility and month, one column per element."""
     ingest_reports(spark, root)
