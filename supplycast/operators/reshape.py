@@ -29,7 +29,8 @@ def ingest_cells(reports: DataFrame, elements: DataFrame, products: list[tuple[i
     equal repeats of a cell collapse. Each cell carries ``n_values``: its number of
     distinct values (a null counts as one), so conflicting cells can be set aside.
     The aggregation is keyed by cell, so repeated resubmissions of a busy facility are
-    combined map-side before the shuffle.
+    combined map-side before the shuffle; its one distinct count is planned as a
+    two-level aggregation on (cell, number), with no row expansion.
     """
     named = element_name(reports.select("period", "org_unit", "org_unit_name", "data_element",
                                         "data_name", "value"), elements)
@@ -39,10 +40,7 @@ def ingest_cells(reports: DataFrame, elements: DataFrame, products: list[tuple[i
                    .agg(F.max("org_unit_name").alias("org_unit_name"),
                         F.max("number").alias("value"),
                         F.count_distinct("number").alias("_nd"),
-                        F.max(F.col("number").isNull().cast("int")).alias("_nn"),
-                        F.count_distinct("value").alias("n_texts"),
-                        F.max((F.col("value").isNull() | (F.col("number").isNull())).cast("int"))
-                         .alias("raw_null")))
+                        F.max(F.col("number").isNull().cast("int")).alias("_nn")))
     return (cells.withColumn("n_values", F.col("_nd") + F.col("_nn"))
                  .withColumn("date", month_start_from_period("period"))
                  .drop("_nd", "_nn"))
