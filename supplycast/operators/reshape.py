@@ -54,22 +54,30 @@ def quarantine(cells: DataFrame) -> DataFrame:
                 .select("org_unit", "period", "element", "product", "n_values", "reason")
 
 
-def link_facilities(cells: DataFrame, crosswalk: DataFrame,
-                    facility_types: list[str] = FACILITY_TYPES) -> DataFrame:
-    """Valid, unambiguous cells linked to master keys through confirmed crosswalk rows.
-
-    An id with two confirmed rows yields both. The facility type is the last word of
-    the reported name; only the listed types stay, and Comments elements are dropped.
-    """
+def join_crosswalk(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Valid, unambiguous cells with the master key, areas and position of every confirmed
+    crosswalk row of their facility; facilities without one drop out (an id with two
+    confirmed rows yields both). Comments elements are dropped. The facility type is the
+    last word of the reported name."""
     ok = cells.filter(F.col("date").isNotNull() & (F.col("n_values") <= 1)
                       & ~F.col("element").contains("Comments"))
     xw = confirmed_crosswalk(crosswalk).select(
         F.col("id_dhis2").alias("org_unit"), "hf_pk", "region", "district", "chiefdom",
         F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
     linked = ok.join(broadcast_if_small(xw), "org_unit", "inner")
-    typed = linked.withColumns({"fac_name": F.col("org_unit_name"),
-                                "fac_type": last_word("org_unit_name")})
-    return typed.filter(F.col("fac_type").isin(list(facility_types))).select(*INGEST_COLUMNS)
+    return linked.withColumns({"fac_name": F.col("org_unit_name"),
+                               "fac_type": last_word("org_unit_name")}).select(*INGEST_COLUMNS)
+
+
+def filter_facility_type(linked: DataFrame, facility_types: list[str] = FACILITY_TYPES) -> DataFrame:
+    """Rows of facilities whose type is one of the listed types."""
+    return linked.filter(F.col("fac_type").isin(list(facility_types)))
+
+
+def link_facilities(cells: DataFrame, crosswalk: DataFrame,
+                    facility_types: list[str] = FACILITY_TYPES) -> DataFrame:
+    """Valid, unambiguous cells linked to master keys, of the listed facility types."""
+    return filter_facility_type(join_crosswalk(cells, crosswalk), facility_types)
 
 
 def series_completeness(ingested: DataFrame, product_codes: list[int]) -> DataFrame:

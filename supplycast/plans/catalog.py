@@ -9,6 +9,7 @@ from supplycast.plans import allocation, evaluation, forecasting, ledger, linkag
 from supplycast.streaming import reports as streams
 
 JOBS = {
+    "join_crosswalk": panel.join_crosswalk,
     "ledger_flags": ledger.ledger_flags,
     "series_completeness": panel.series_completeness,
     "drop_and_fill": panel.drop_and_fill,
@@ -103,6 +104,7 @@ JOBS = {
 }
 
 KEYS = {
+    "join_crosswalk": ["hf_pk", "org_unit", "date", "element"],
     "ledger_flags": ["org_unit", "product", "date"],
     "series_completeness": ["hf_pk", "product"],
     "drop_and_fill": ["hf_pk", "product", "date"],

@@ -24,15 +24,28 @@ from supplycast.sources.tables import Tables
 TEXT_COLUMNS = ["fac_name", "fac_type", "region", "district", "chiefdom"]
 
 
+def report_cells(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
+    """Stage of deduplicated report cells of the listed products, one row per facility,
+    period and element, with their number of distinct values."""
+    t = Tables(spark, root)
+    products = product_list(t.medicines)
+    return materialize(spark, "report_cells",
+                       lambda: R.ingest_cells(t.stock_reports, t.data_elements, products),
+                       source=root, redo=redo)
+
+
+def join_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Valid report cells linked to master facilities through confirmed crosswalk rows,
+    every facility type kept."""
+    return R.join_crosswalk(report_cells(spark, root), Tables(spark, root).facility_crosswalk)
+
+
 def ingest_reports(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
     """Deduplicated report cells of the eight products, linked to master facilities."""
     t = Tables(spark, root)
     products = product_list(t.medicines)
 
-    def cells() -> DataFrame:
-        return R.ingest_cells(t.stock_reports, t.data_elements, products)
-
-    cell_stage = materialize(spark, "report_cells", cells, source=root, redo=redo)
+    cell_stage = report_cells(spark, root, redo)
     quarantine_path = stage_path(spark, "ingest_quarantine", root)
     ingested = materialize(spark, "ingested_cells",
                            lambda: R.link_facilities(cell_stage, t.facility_crosswalk),
