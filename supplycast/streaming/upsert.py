@@ -5,7 +5,8 @@ every key it touched. ``EpochTable.merge`` writes that batch under its epoch num
 (overwriting the same epoch if Spark replays it after a failure, so a restart neither
 loses nor repeats rows); reading the table takes, per key, the version from the latest
 epoch and drops keys whose latest version is a deletion. ``compact`` folds everything
-into one snapshot. The streaming state (the per-key aggregates) lives in Spark's
+into one snapshot. A table may be clustered by one key column (sorted within each file),
+so a micro-batch that needs only some of its rows skips the row groups of the others. The streaming state (the per-key aggregates) lives in Spark's
 checkpointed state store, so late rows, however late, update their key.
 """
 
@@ -18,10 +19,11 @@ from supplycast.sources.stages import stage_exists
 
 
 class EpochTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], cluster_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
+        self.cluster_by = cluster_by
 
     @property
     def epochs_path(self) -> str:
@@ -30,8 +32,17 @@ class EpochTable:
     def merge(self, batch: DataFrame, epoch_id: int, deleted=None) -> None:
         """Upsert one micro-batch; ``deleted`` (a boolean column) marks keys to remove."""
         flag = deleted if deleted is not None else F.lit(False)
-        (batch.withColumn("_deleted", flag)
-              .write.mode("overwrite").parquet(f"{self.epochs_path}/_epoch={int(epoch_id)}"))
+        rows = batch.withColumn("_deleted", flag)
+        target = f"{self.epochs_path}/_epoch={int(epoch_id)}"
+        if self.cluster_by:
+            # rows sorted by the column within each file, so Parquet row-group statistics
+            # let a filter on it skip the groups it does not need
+            rows = rows.sortWithinPartitions(self.cluster_by)
+        rows.write.mode("overwrite").parquet(target)
+
+    def epoch(self, epoch_id: int) -> DataFrame:
+        """The rows one merge wrote, read back (so the micro-batch is not recomputed)."""
+        return self.spark.read.parquet(f"{self.epochs_path}/_epoch={int(epoch_id)}")
 
     def has_data(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -39,9 +50,15 @@ class EpochTable:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(p))
 
-    def read(self) -> DataFrame:
-        """The current table: the latest version of each key, deletions dropped."""
+    def read(self, where=None) -> DataFrame:
+        """The current table: the latest version of each key, deletions dropped.
+
+        ``where`` (a condition on the clustering column) is pushed to the Parquet scan, so
+        row groups outside it are skipped.
+        """
         df = self.spark.read.parquet(self.epochs_path)
+        if where is not None:
+            df = df.filter(where)
         w = Window.partitionBy(*self.keys).orderBy(F.col("_epoch").desc())
         latest = df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
         return latest.filter(~F.col("_deleted")).drop("_r", "_deleted", "_epoch")
