@@ -32,9 +32,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around a cell: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(c: Column | str) -> Column:
-    """Remove outer white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove outer white space (spaces, tabs, line breaks); a plain trim, no regex."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_number(c: Column | str) -> Column:
