@@ -5,7 +5,8 @@ every key it touched. ``EpochTable.merge`` writes that batch under its epoch num
 (overwriting the same epoch if Spark replays it after a failure, so a restart neither
 loses nor repeats rows); reading the table takes, per key, the version from the latest
 epoch and drops keys whose latest version is a deletion. ``compact`` folds everything
-into one snapshot. A table may be clustered by one key column (sorted within each file),
+into one snapshot, and later reads start from the newest snapshot, so a long-running
+stream that compacts now and then reads a bounded number of epochs. A table may be clustered by one key column (sorted within each file),
 so a micro-batch that needs only some of its rows skips the row groups of the others. The streaming state (the per-key aggregates) lives in Spark's
 checkpointed state store, so late rows, however late, update their key.
 """
@@ -50,13 +51,35 @@ class EpochTable:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(p))
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def latest_snapshot(self) -> int | None:
+        """Epoch of the newest complete snapshot, or None."""
+        p, fs = self._fs(self.path)
+        if not fs.exists(p):
+            return None
+        done = [int(st.getPath().getName()[len("snapshot_"):]) for st in fs.listStatus(p)
+                if st.getPath().getName().startswith("snapshot_")
+                and stage_exists(self.spark, st.getPath().toString())]
+        return max(done) if done else None
+
     def read(self, where=None) -> DataFrame:
         """The current table: the latest version of each key, deletions dropped.
 
-        ``where`` (a condition on the clustering column) is pushed to the Parquet scan, so
-        row groups outside it are skipped.
+        Reads the newest snapshot plus the epochs written after it, so the work does not
+        grow with the number of micro-batches once the table is compacted. ``where`` (a
+        condition on the clustering column) is pushed to the Parquet scans, so row groups
+        outside it are skipped.
         """
         df = self.spark.read.parquet(self.epochs_path)
+        base_epoch = self.latest_snapshot()
+        if base_epoch is not None:
+            base = (self.spark.read.parquet(f"{self.path}/snapshot_{base_epoch}")
+                        .withColumns({"_deleted": F.lit(False), "_epoch": F.lit(base_epoch)}))
+            df = df.filter(F.col("_epoch") > base_epoch).unionByName(base)
         if where is not None:
             df = df.filter(where)
         w = Window.partitionBy(*self.keys).orderBy(F.col("_epoch").desc())
@@ -68,7 +91,10 @@ class EpochTable:
         last = self.spark.read.parquet(self.epochs_path).agg(F.max("_epoch")).first()[0]
         snap = f"{self.path}/snapshot_{last}"
         if not stage_exists(self.spark, snap):
-            self.read().write.mode("overwrite").parquet(snap)
+            current = self.read()
+            if self.cluster_by:
+                current = current.sortWithinPartitions(self.cluster_by)
+            current.write.mode("overwrite").parquet(snap)
         return self.spark.read.parquet(snap)
 
 

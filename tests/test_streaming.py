@@ -44,3 +44,20 @@ def test_stream_resumes_and_matches_batch(spark, split_root, odd_dir, name):
     expected = duck(odd_dir, reference_sql()[name])
     assert_same(job(spark, root).toPandas(), expected, KEYS[name])
     assert_same(job(spark, root).toPandas(), expected, KEYS[name])
+
+
+def test_epoch_table_reads_from_the_newest_snapshot(spark):
+    from pyspark.sql import functions as F
+
+    from supplycast.streaming.upsert import EpochTable
+
+    table = EpochTable(spark, tempfile.mkdtemp(prefix="supplycast-epochs-"), ["k"], cluster_by="k")
+    rows = lambda data: spark.createDataFrame(data, "k int, v double, gone boolean")
+    table.merge(rows([(1, 1.0, False), (2, 2.0, False), (3, 3.0, False)]).drop("gone"), 0)
+    assert table.compact().count() == 3 and table.latest_snapshot() == 0
+    later = rows([(2, 20.0, False), (3, 0.0, True), (4, 4.0, False)])
+    table.merge(later.drop("gone"), 1, deleted=F.col("k") == 3)
+    current = {r.k: r.v for r in table.read().collect()}
+    assert current == {1: 1.0, 2: 20.0, 4: 4.0}
+    assert {r.k for r in table.read(F.col("k") >= 2).collect()} == {2, 4}
+    assert {r.k: r.v for r in table.compact().collect()} == current and table.latest_snapshot() == 1
