@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the files.
     """
     path = f"{shared_dir(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
