@@ -49,17 +49,17 @@ class Encoder:
         """Ids of one unit as little-endian unsigned 32-bit integers."""
         return np.array(self.encoding.encode(unit, allowed_special="all"), "<u4").tobytes()
 
+    def cached_ids(self, unit: str) -> bytes:
+        ids = self.cache.get(unit)
+        if ids is None:
+            if len(self.cache) >= self.CACHE_UNITS:
+                self.cache.clear()
+            ids = self.cache[unit] = self.unit_ids(unit)
+        return ids
+
     def ids(self, body: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        cache, out = self.cache, []
-        for unit in units(body, self.special):
-            ids = cache.get(unit)
-            if ids is None:
-                if len(cache) >= self.CACHE_UNITS:
-                    cache.clear()
-                ids = cache[unit] = self.unit_ids(unit)
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.cached_ids, units(body, self.special)))
 
 
 def units(body: str, special: dict[str, int]) -> list[str]:

@@ -1,10 +1,11 @@
 """BPE encoding and decoding through a table of distinct words.
 
 Documents are read in chunks. A chunk lists its distinct words once and notes for each
-document which of them stand where. Over all chunks, every distinct word is encoded once;
-its ids return to each chunk by the word's position in the chunk's list, and the document's
-ids follow from its notes. Decoding joins the ids of each distinct word to the table of
-pieces. Only word lists and notes are shuffled, never one row per word of text.
+document which of them stand where. The lists are dealt out by a hash of the word, so every
+distinct word of the corpus reaches one task, which encodes it once. The ids return to each
+chunk by the word's position in its list, and the documents' ids follow from the notes.
+Decoding joins the ids to the table of pieces. Only packed word lists, ids and notes are
+shuffled, never one row per word of text.
 
 The input must be a stored table (or checkpointed), so that a task that runs again reads
 the same rows in the same order.
@@ -12,6 +13,7 @@ the same rows in the same order.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from supplycast.llm.byte_bpe import Encoder, load_vocabulary, units, vocabulary_path
 from supplycast.llm.common import read, text
@@ -26,21 +29,44 @@ from supplycast.llm.common import read, text
 CHUNK_CHARS = 24_000_000
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], special: dict) -> Iterator[tuple[int, list, list[str], list[np.ndarray]]]:
-    """Documents of this task in chunks: (chunk, ids of documents, distinct words, positions of each document's words)."""
+def packed(column: pa.Array) -> bytes:
+    """A column as compressed bytes."""
+    batch, out = pa.RecordBatch.from_arrays([column], ["x"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pa.Array:
+    return pa.ipc.open_stream(data).read_all().column(0).combine_chunks()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], special: dict, buckets: int) -> Iterator[tuple]:
+    """This task's documents in chunks: chunk, document ids, distinct words and their buckets in
+    order of the bucket, and per document the places of its words in that order."""
     part, count = TaskContext.get().partitionId(), 0
     doc_ids, seen, refs, size = [], {}, [], 0
+
+    def chunk() -> tuple:
+        words = list(seen)
+        bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int32, len(words))
+        order = np.argsort(bucket, kind="stable")
+        place = np.empty(len(words), np.int32)
+        place[order] = np.arange(len(words), dtype=np.int32)
+        return (part << 32) + count, doc_ids, [words[i] for i in order], bucket[order], [place[r] for r in refs]
+
     for batch in batches:
         for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = units(body.as_py(), special)
-            refs.append(np.fromiter((seen.setdefault(u, len(seen)) for u in found), np.uint32, len(found)))
+            body = body.as_py()
+            found = units(body, special)
+            refs.append(np.fromiter([seen.setdefault(u, len(seen)) for u in found], np.int32, len(found)))
             doc_ids.append(doc_id)
-            size += sum(map(len, found))
+            size += len(body)
             if size >= CHUNK_CHARS:
-                yield (part << 32) + count, doc_ids, list(seen), refs
+                yield chunk()
                 doc_ids, seen, refs, size, count = [], {}, [], 0, count + 1
     if doc_ids:
-        yield (part << 32) + count, doc_ids, list(seen), refs
+        yield chunk()
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -50,68 +76,58 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     counts as the empty text, which has no ids. Ids of documents may repeat or be null;
     other columns are ignored.
     """
-    ranks, special = load_vocabulary(vocabulary)
-    vocab = docs.sparkSession.sparkContext.broadcast((ranks, special))
-    rows = docs.select("doc_id", text().alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType
+    vocab = spark.sparkContext.broadcast(load_vocabulary(vocabulary))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows, id_type = docs.select("doc_id", text().alias("text")), to_arrow_type(kind)
 
     def word_lists(batches):
-        for chunk, _, seen, _ in _chunks(batches, vocab.value[1]):
-            for i in range(0, len(seen), 50_000):
-                part = seen[i:i + 50_000]
-                yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(part), pa.int64()),
-                                                  pa.array(np.arange(i, i + len(part)), pa.int32()),
-                                                  pa.array(part, pa.string())], ["chunk", "position", "word"])
+        for chunk, _, words, bucket, _ in _chunks(batches, vocab.value[1], buckets):
+            column, bounds = pa.array(words, pa.string()), np.searchsorted(bucket, np.arange(buckets + 1))
+            for b in np.flatnonzero(np.diff(bounds)).tolist():
+                data = packed(column.slice(bounds[b], bounds[b + 1] - bounds[b]))
+                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([chunk], pa.int64()), pa.array([data])],
+                                                 ["bucket", "chunk", "words"])
 
     def notes(batches):
-        import zstandard
-        pack = zstandard.ZstdCompressor(level=3).compress
-        for chunk, doc_ids, _, refs in _chunks(batches, vocab.value[1]):
-            id_list = pa.array([doc_ids], pa.list_(batches_type))
+        for chunk, doc_ids, _, _, refs in _chunks(batches, vocab.value[1], buckets):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk], pa.int64()), id_list, pa.array([[len(r) for r in refs]], pa.list_(pa.int32())),
-                 pa.array([pack(np.concatenate(refs).astype("<u4").tobytes())], pa.binary())],
+                [pa.array([chunk], pa.int64()), pa.array([packed(pa.array(doc_ids, id_type))]),
+                 pa.array([packed(pa.array([len(r) for r in refs], pa.int64()))]), pa.array([packed(pa.array(np.concatenate(refs)))])],
                 ["chunk", "doc_ids", "lengths", "refs"])
 
     def encode(batches):
-        ranks, special = vocab.value
-        encoder = Encoder(ranks, special)
-        pieces = {i: p for p, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
+        encoder = Encoder(*vocab.value)
         for batch in batches:
-            found = [encoder.unit_ids(w) for w in batch.column(0).to_pylist()]
-            decoded = [b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())).decode(errors="replace") for x in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), pa.array(decoded, pa.string())],
-                                             ["word", "ids", "decoded"])
-
-    def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
-        import zstandard
-        order = np.argsort(right["position"].to_numpy())
-        ids = right["ids"].take(pa.array(order)).to_pylist()
-        decoded = right["decoded"].take(pa.array(order)).to_pylist()
-        parts = []
-        for row in left.to_pylist():
-            refs = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["refs"]), "<u4")
-            ends = np.cumsum(row["lengths"])
-            tokens, bodies = [], []
-            for start, end in zip(ends - row["lengths"], ends):
-                own = refs[start:end].tolist()
-                tokens.append(np.frombuffer(b"".join([ids[i] for i in own]), "<u4").astype(np.int32))
-                bodies.append("".join([decoded[i] for i in own]))
-            offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int32)
-            parts.append(pa.table({"doc_id": pa.array(row["doc_ids"], batches_type),
-                                   "ids": pa.ListArray.from_arrays(offsets, np.concatenate(tokens)),
-                                   "decoded": pa.array(bodies, pa.string())}))
-        return pa.concat_tables(parts) if parts else out_schema.empty_table()
-
-    from pyspark.sql.pandas.types import to_arrow_type
-    batches_type = to_arrow_type(docs.schema["doc_id"].dataType)
-    out_schema = pa.schema([("doc_id", batches_type), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-    words = rows.mapInArrow(word_lists, "chunk long, position int, word string")
-    encoded = words.select("word").distinct().mapInArrow(encode, "word string, ids binary, decoded string")
-    back = words.join(encoded, "word").select("chunk", "position", "ids", "decoded")
-    noted = rows.mapInArrow(notes, f"chunk long, doc_ids array<{id_type}>, lengths array<int>, refs binary")
-    return noted.groupBy("chunk").cogroup(back.groupBy("chunk")).applyInArrow(
-        assemble, f"doc_id {id_type}, ids array<int>, decoded string")
+            for bucket, chunk, words in zip(*(c.to_pylist() for c in batch.columns)):
+                found = [encoder.cached_ids(w) for w in unpacked(words).to_pylist()]
+                offsets = np.r_[0, np.cumsum([len(x) // 4 for x in found])].astype(np.int32)
+                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([chunk], pa.int64()), pa.array([packed(ids)])],
+                                                 ["bucket", "chunk", "ids"])
+
+    def assemble(noted: pa.Table, encoded: pa.Table) -> pa.Table:
+        row = noted.to_pylist()[0]
+        lists = [unpacked(x) for x in encoded.sort_by("bucket")["ids"].to_pylist()]
+        words = pa.concat_arrays(lists or [pa.array([], pa.list_(pa.int32()))]).take(unpacked(row["refs"]))
+        starts = np.r_[0, np.cumsum(unpacked(row["lengths"]).to_numpy())]
+        ends = np.r_[0, np.cumsum(words.value_lengths().to_numpy())].astype(np.int64)[starts]
+        ids = words.flatten()
+        ranks, special = vocab.value
+        pieces = np.full(1 + max([*ranks.values(), *special.values()]), b"", object)
+        for piece, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
+            pieces[i] = piece
+        spelled = pa.array(pieces, pa.large_binary()).take(ids)
+        at = np.frombuffer(spelled.buffers()[1], np.int64)[:len(spelled) + 1] if len(spelled) else np.zeros(1, np.int64)
+        decoded = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(at[ends].tobytes()), spelled.buffers()[2]])
+        return pa.table({"doc_id": unpacked(row["doc_ids"]), "ids": pa.ListArray.from_arrays(ends.astype(np.int32), ids),
+                         "decoded": decoded.cast(pa.string())})
+
+    encoded = (rows.mapInArrow(word_lists, "bucket int, chunk long, words binary").repartition("bucket")
+               .mapInArrow(encode, "bucket int, chunk long, ids binary"))
+    noted = rows.mapInArrow(notes, "chunk long, doc_ids binary, lengths binary, refs binary")
+    return noted.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
+        assemble, f"doc_id {kind.simpleString()}, ids array<int>, decoded string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
