@@ -21,8 +21,11 @@ _LETTER = {"opening": "A", "received": "B", "adjusted": "C", "dispensed": "D", "
            "days_out": "F"}
 
 
-def panel_measures(ingested: DataFrame) -> DataFrame:
-    """Per facility, product and month: A-F, both reported averages and which are present."""
+def panel_measures(ingested: DataFrame, per_unit: bool = False) -> DataFrame:
+    """Per facility, product and month: A-F, both reported averages and whether D is present.
+
+    ``per_unit`` keeps the reporting units of a facility apart, each with its own columns.
+    """
     measure = classify_measure("element")
     kind = (F.when(F.col("element").contains("- 3 Months"), F.lit("avg3"))
              .when(F.col("element").contains("- 6 Months"), F.lit("avg6")))
@@ -31,9 +34,10 @@ def panel_measures(ingested: DataFrame) -> DataFrame:
     rows = ingested.withColumn("_kind", kind)
     aggs = [F.avg(F.when(F.col("_kind") == k, F.col("value"))).alias(k)
             for k in ["A", "B", "C", "D", "E", "F", "avg3", "avg6"]]
-    present = [F.max((F.col("_kind") == k).cast("int")).alias(f"has_{k}") for k in ["D", "avg3", "avg6"]]
+    present = F.max((F.col("_kind") == "D").cast("int")).alias("has_D")
     facility = [F.max(c).alias(c) for c in FACILITY_COLUMNS]
-    return rows.groupBy(*PANEL_KEYS).agg(*aggs, *present, *facility)
+    keys = PANEL_KEYS + ["org_unit"] if per_unit else PANEL_KEYS
+    return rows.groupBy(*keys).agg(*aggs, present, *facility)
 
 
 def false_zero() -> Column:
@@ -67,11 +71,17 @@ def mask_quantity(measures: DataFrame, masks: tuple[str, ...] = tuple(MASKS)) ->
 
 
 def drop_and_fill(masked: DataFrame) -> DataFrame:
-    """Rows with both averages present and a quantity; other null numbers become 0."""
-    rows = masked.filter((F.col("has_avg3") == 1) & (F.col("has_avg6") == 1) & F.col("quantity").isNotNull())
-    rows = rows.select(*[c for c in PANEL_COLUMNS if c not in ("avg_3months", "avg_6months")],
-                       F.col("avg3").alias("avg_3months"), F.col("avg6").alias("avg_6months"))
-    return rows.fillna(0.0, subset=["latitude", "longitude", "avg_3months", "avg_6months"]).select(*PANEL_COLUMNS)
+    """Rows with a quantity, other null numbers as 0, and one row per facility, product and month.
+
+    Where several reporting units of a facility have a quantity, the row of the least unit
+    stays whole, so that its quantity and its facility columns belong together.
+    """
+    rows = masked.filter(F.col("quantity").isNotNull()) \
+        .withColumnsRenamed({"avg3": "avg_3months", "avg6": "avg_6months"}) \
+        .fillna(0.0, subset=["latitude", "longitude", "avg_3months", "avg_6months"])
+    others = [c for c in PANEL_COLUMNS if c not in PANEL_KEYS]
+    return (rows.groupBy(*PANEL_KEYS).agg(F.min_by(F.struct(*others), "org_unit").alias("row"))
+            .select(*PANEL_KEYS, "row.*").select(*PANEL_COLUMNS))
 
 
 def trim_outliers(panel: DataFrame, q: float = 0.95, groups: list[str] = ["product", "fac_type"],
@@ -88,7 +98,7 @@ def trim_outliers(panel: DataFrame, q: float = 0.95, groups: list[str] = ["produ
     else:
         thr = grouped_quantiles(nonzero, groups, value, {"_thr": q})
     joined = panel.join(broadcast_if_small(thr), groups, "left")
-    keep = F.col("_thr").isNull() | (F.col(value) <= F.col("_thr"))
+    keep = F.col("_thr").isNull() | (F.round(value, 6) <= F.round("_thr", 6))
     return joined.filter(keep).drop("_thr").select(*panel.columns)
 
 

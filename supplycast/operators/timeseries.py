@@ -60,9 +60,9 @@ def incomplete_period(reports: DataFrame, ts: str = "stored_at", frequency: str
     """Start of the latest period if it is still incomplete, else null (one row).
 
     Monthly: the month of the latest timestamp t is complete if t + grace days falls in
-    a later month. Weekly (Monday start): complete from Friday on.
+    a later month. Weekly (Monday start): complete from Friday on. Days are UTC days.
     """
-    t = F.to_date(F.max(ts))
+    t = F.to_date(F.to_utc_timestamp(F.max(ts), F.current_timezone()))
     if frequency in ("MS", "M"):
         done = F.trunc(F.date_add(t, grace_days), "month") > F.trunc(t, "month")
         start = F.trunc(t, "month")

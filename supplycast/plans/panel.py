@@ -113,7 +113,7 @@ def series_completeness(spark: SparkSession, root: str) -> DataFrame:
 def drop_and_fill(spark: SparkSession, root: str) -> DataFrame:
     """The panel before the outlier trim: rows with a masked quantity and both reported
     averages present; missing coordinates and averages become 0."""
-    return P.drop_and_fill(panel_masked(spark, root))
+    return P.drop_and_fill(panel_by_unit(spark, root))
 
 
 def join_admin_areas(spark: SparkSession, root: str) -> DataFrame:
@@ -149,16 +149,21 @@ def panel_masked(spark: SparkSession, root: str) -> DataFrame:
     return P.mask_quantity(P.panel_measures(ingest_reports(spark, root)))
 
 
+def panel_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """The same measures, with the reporting units of a facility kept apart."""
+    return P.mask_quantity(P.panel_measures(ingest_reports(spark, root), per_unit=True))
+
+
 def prepare_panel(spark: SparkSession, root: str, q: float = 0.95, redo: bool = False) -> DataFrame:
     """Monthly consumption panel per master facility and product, outliers trimmed."""
     def build() -> DataFrame:
-        return P.trim_outliers(P.drop_and_fill(panel_masked(spark, root)), q)
+        return P.trim_outliers(P.drop_and_fill(panel_by_unit(spark, root)), q)
     return materialize(spark, f"panel_q{q}", build, source=root, redo=redo)
 
 
 def trim_outliers_approx(spark: SparkSession, root: str, q: float = 0.95, accuracy: int = 10_000) -> DataFrame:
     """Panel before trimming, trimmed with an approximate quantile per product and type."""
-    untrimmed = P.drop_and_fill(panel_masked(spark, root))
+    untrimmed = P.drop_and_fill(panel_by_unit(spark, root))
     return P.trim_outliers(untrimmed, q, approx_accuracy=accuracy) \
         .select("hf_pk", "product", "date", "fac_type", "quantity")
 

@@ -182,11 +182,9 @@ def consumption_vs_reported_average(spark: SparkSession, root: str, months: int
     return out.select(*KEYS, "computed", "reported", (F.col("reported") - F.col("computed")).alias("diff"))
 
 
-def incomplete_period(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the latest report month (and week) is still incomplete."""
-    reports = Tables(spark, root).stock_reports.select("stored_at")
-    return TS.incomplete_period(reports, frequency="MS").unionByName(
-        TS.incomplete_period(reports, frequency="W"))
+def incomplete_period(spark: SparkSession, root: str, frequency: str = "MS") -> DataFrame:
+    """Whether the latest report month (or week, frequency W) is still incomplete."""
+    return TS.incomplete_period(Tables(spark, root).stock_reports.select("stored_at"), frequency=frequency)
 
 
 def arima_feature(spark: SparkSession, root: str, cutoff: str | None = None,

@@ -89,8 +89,6 @@ panel_kinds AS (
            avg(value) FILTER (WHERE kind = 'E') AS E, avg(value) FILTER (WHERE kind = 'F') AS F,
            avg(value) FILTER (WHERE kind = 'avg3') AS avg3, avg(value) FILTER (WHERE kind = 'avg6') AS avg6,
            max(CASE WHEN kind = 'D' THEN 1 ELSE 0 END) AS has_D,
-           max(CASE WHEN kind = 'avg3' THEN 1 ELSE 0 END) AS has_avg3,
-           max(CASE WHEN kind = 'avg6' THEN 1 ELSE 0 END) AS has_avg6,
            max(fac_name) AS fac_name, max(fac_type) AS fac_type, max(region) AS region,
            max(district) AS district, max(chiefdom) AS chiefdom, max(latitude) AS latitude,
            max(longitude) AS longitude
@@ -101,17 +99,31 @@ panel_kinds AS (
                     AND NOT coalesce(F > 0, false)
                THEN D END AS quantity
     FROM panel_measures
+), unit_measures AS (
+    SELECT hf_pk, org_unit, product, date,
+           avg(value) FILTER (WHERE kind = 'A') AS A, avg(value) FILTER (WHERE kind = 'B') AS B,
+           avg(value) FILTER (WHERE kind = 'C') AS C, avg(value) FILTER (WHERE kind = 'D') AS D,
+           avg(value) FILTER (WHERE kind = 'E') AS E, avg(value) FILTER (WHERE kind = 'F') AS F,
+           avg(value) FILTER (WHERE kind = 'avg3') AS avg3, avg(value) FILTER (WHERE kind = 'avg6') AS avg6,
+           max(fac_name) AS fac_name, max(fac_type) AS fac_type, max(region) AS region,
+           max(district) AS district, max(chiefdom) AS chiefdom, max(latitude) AS latitude,
+           max(longitude) AS longitude
+    FROM panel_kinds GROUP BY hf_pk, org_unit, product, date
 ), panel_untrimmed AS (
     SELECT hf_pk, fac_name, fac_type, region, district, chiefdom, coalesce(latitude, 0) AS latitude,
-           coalesce(longitude, 0) AS longitude, product, date, quantity,
+           coalesce(longitude, 0) AS longitude, product, date, D AS quantity,
            coalesce(avg3, 0) AS avg_3months, coalesce(avg6, 0) AS avg_6months
-    FROM panel_masked WHERE has_avg3 = 1 AND has_avg6 = 1 AND quantity IS NOT NULL
+    FROM unit_measures
+    WHERE coalesce(A, 0) + coalesce(B, 0) + coalesce(C, 0) + coalesce(D, 0) + coalesce(E, 0) + coalesce(F, 0) != 0
+      AND (coalesce(A + B - E = D, false) OR coalesce(B + C = D + E, false))
+      AND NOT coalesce(F > 0, false) AND D IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY hf_pk, product, date ORDER BY org_unit) = 1
 ), panel_thresholds AS (
     SELECT product, fac_type, quantile_cont(quantity, 0.95) AS thr
     FROM panel_untrimmed WHERE quantity != 0 GROUP BY product, fac_type
 ), panel AS (
     SELECT u.* FROM panel_untrimmed u LEFT JOIN panel_thresholds t USING (product, fac_type)
-    WHERE t.thr IS NULL OR u.quantity <= t.thr
+    WHERE t.thr IS NULL OR round(u.quantity, 6) <= round(t.thr, 6)
 )
 -- @allocation: hash-keyed draws, rank totals and the least-shortfall allocation per forecast row.
 budget_rows AS (

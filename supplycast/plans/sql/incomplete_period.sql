@@ -1,7 +1,5 @@
--- Whether the month and the week of the latest stored_at are still incomplete.
+-- Whether the month of the latest stored_at is still incomplete.
 WITH t AS (SELECT CAST(max(stored_at) AS DATE) AS d FROM stock_reports)
 SELECT 'MS' AS frequency,
        CASE WHEN date_trunc('month', d + INTERVAL 5 DAY) > date_trunc('month', d) THEN NULL
             ELSE CAST(date_trunc('month', d) AS DATE) END AS incomplete_start FROM t
-UNION ALL
-SELECT 'W', CASE WHEN isodow(d) >= 5 THEN NULL ELSE CAST(d - (isodow(d) - 1) * INTERVAL 1 DAY AS DATE) END FROM t
