@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +32,7 @@ def load_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 
 
 class Encoder:
-    """Encodes texts unit by unit, each distinct unit once while it stays in the cache.
+    """Encodes whole texts, or single units with a cache for those that come again.
 
     A unit is a piece of text that no token crosses: a word with the space before it.
     """
@@ -41,26 +40,21 @@ class Encoder:
     CACHE_UNITS = 400_000
 
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
-        self.special = special
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.cache: dict[str, bytes] = {}
 
-    def unit_ids(self, unit: str) -> bytes:
-        """Ids of one unit as little-endian unsigned 32-bit integers."""
-        return np.array(self.encoding.encode(unit, allowed_special="all"), "<u4").tobytes()
+    def ids(self, body: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        return self.encoding.encode_to_numpy(body, allowed_special="all").astype("<u4", copy=False).tobytes()
 
     def cached_ids(self, unit: str) -> bytes:
         ids = self.cache.get(unit)
         if ids is None:
             if len(self.cache) >= self.CACHE_UNITS:
                 self.cache.clear()
-            ids = self.cache[unit] = self.unit_ids(unit)
+            ids = self.cache[unit] = self.ids(unit)
         return ids
 
-    def ids(self, body: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.cached_ids, units(body, self.special)))
-
 
 def units(body: str, special: dict[str, int]) -> list[str]:
     """Cut a text before each space that a visible character follows.
