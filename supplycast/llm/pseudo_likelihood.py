@@ -67,31 +67,38 @@ def layout(bodies: list[str], word_ids: WordIds) -> tuple[np.ndarray, np.ndarray
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    e = np.exp(logits - logits.max(1, keepdims=True))
-    return e / e.sum(1, keepdims=True)
+    # numpy reduces short rows slowly: take the maximum down the columns of the transpose, and the sum as a product
+    e = np.exp(logits - logits.T.copy().max(0)[:, None])
+    return e / (e @ np.ones(e.shape[1], e.dtype))[:, None]
 
 
 def _forward(w: dict, ids: np.ndarray, at: np.ndarray):
     """Batch sorted by the group of its words: contexts, inputs, hidden layer, group odds, groups and their ranges."""
-    at = at[np.argsort(ids[at] // MEMBERS, kind="stable")]
+    at = at[np.argsort((ids[at] // MEMBERS).astype(np.int16), kind="stable")]
     context = ids[at[:, None] + [o for o in range(-SIDE, SIDE + 1) if o]]
-    x = w["embed"][context].reshape(len(at), -1)
+    x = np.take(w["embed"], context, axis=0).reshape(len(at), -1)
     hidden = np.tanh(x @ w["inner"] + w["inner_bias"])
     groups = ids[at] // MEMBERS
     bounds = np.searchsorted(groups, np.arange(GROUPS + 1))
     return at, context, x, hidden, _softmax(hidden @ w["group"] + w["group_bias"]), groups, bounds
 
 
+def _members(w: dict, hidden: np.ndarray, groups: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Odds of all words of each row's group."""
+    logits = w["member_bias"][groups]
+    for g in np.flatnonzero(np.diff(bounds)):
+        part = slice(bounds[g], bounds[g + 1])
+        logits[part] += hidden[part] @ w["member"][g]
+    return _softmax(logits)
+
+
 def log_probabilities(weights: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Log probability of the word at each place, given its neighbours."""
     w, out = views(weights), np.zeros(len(ids))
     for i in range(0, len(places), BATCH):
         at, _, _, hidden, odds, groups, bounds = _forward(w, ids, places[i:i + BATCH])
-        own = odds[np.arange(len(at)), groups]
-        for g in np.flatnonzero(np.diff(bounds)):
-            part = slice(bounds[g], bounds[g + 1])
-            p = _softmax(hidden[part] @ w["member"][g] + w["member_bias"][g])
-            own[part] *= p[np.arange(len(p)), ids[at[part]] % MEMBERS]
+        row = np.arange(len(at))
+        own = odds[row, groups] * _members(w, hidden, groups, bounds)[row, ids[at] % MEMBERS]
         out[at] = np.log(np.maximum(own, 1e-30))
     return out[places]
 
@@ -103,20 +110,22 @@ def train(weights: np.ndarray, scale: np.ndarray, ids: np.ndarray, places: np.nd
     for i in range(0, len(places), BATCH):
         gradient[:] = 0
         at, context, x, hidden, odds, groups, bounds = _forward(w, ids, places[i:i + BATCH])
-        odds[np.arange(len(at)), groups] -= 1
+        row, members = np.arange(len(at)), _members(w, hidden, groups, bounds)
+        odds[row, groups] -= 1
+        members[row, ids[at] % MEMBERS] -= 1
         d["group"][:], d["group_bias"][:] = hidden.T @ odds, odds.sum(0)
         back = odds @ w["group"].T
         for g in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[g], bounds[g + 1])
-            p = _softmax(hidden[part] @ w["member"][g] + w["member_bias"][g])
-            p[np.arange(len(p)), ids[at[part]] % MEMBERS] -= 1
+            p = members[part]
             d["member"][g], d["member_bias"][g] = hidden[part].T @ p, p.sum(0)
             back[part] += p @ w["member"][g].T
         back *= 1 - hidden * hidden
         d["inner"][:], d["inner_bias"][:] = x.T @ back, back.sum(0)
-        order = np.argsort(context, axis=None, kind="stable")
-        word, start = np.unique(context.ravel()[order], return_index=True)
-        d["embed"][word] = np.add.reduceat((back @ w["inner"].T).reshape(-1, WIDTH)[order], start)
+        order = np.argsort(context.astype(np.int16), axis=None, kind="stable")  # 16 bits: radix sort
+        found = context.ravel()[order]
+        start = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+        d["embed"][found[start]] = np.add.reduceat(np.take((back @ w["inner"].T).reshape(-1, WIDTH), order, axis=0), start)
         gradient /= len(at)
         scale += gradient * gradient
         weights -= rate * gradient / (np.sqrt(scale) + 1e-6)
