@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from supplycast.functions.columns import FACILITY_TYPES, haversine_km, month_start
 from supplycast.operators.common import broadcast_if_small
+from supplycast.operators.reshape import confirmed_crosswalk
 
 # A JSON number, and a JSON array of exactly two of them.
 _NUM = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -126,9 +127,8 @@ def unlinked_facilities(reports: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def stockouts_by_district(flagged: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per district, product and month: reporting facilities, those out of stock and
-    the mean days out of stock."""
-    xw = crosswalk.filter(F.col("confirmed") == "Y") \
-                  .select(F.col("id_dhis2").alias("org_unit"), "district").dropDuplicates()
+    the mean days out of stock. A facility with two confirmed rows counts in the mean of both."""
+    xw = confirmed_crosswalk(crosswalk).select(F.col("id_dhis2").alias("org_unit"), "district")
     rows = flagged.join(broadcast_if_small(xw), "org_unit", "inner")
     out = F.coalesce((F.col("days_out") > 0) | (F.col("stockout") == 1), F.lit(False))
     return rows.groupBy("district", "product", "date").agg(

@@ -27,7 +27,8 @@ def ingest_cells(reports: DataFrame, elements: DataFrame, products: list[tuple[i
 
     Rows equal in every column but the export index and the storage time count once;
     equal repeats of a cell collapse. Each cell carries ``n_values``: its number of
-    distinct values (a null counts as one), so conflicting cells can be set aside.
+    distinct values (a null counts as one), so conflicting cells can be set aside, and
+    ``filled``: whether anything was reported, number or not.
     The aggregation is keyed by cell, so repeated resubmissions of a busy facility are
     combined map-side before the shuffle; its one distinct count is planned as a
     two-level aggregation on (cell, number), with no row expansion.
@@ -39,6 +40,8 @@ def ingest_cells(reports: DataFrame, elements: DataFrame, products: list[tuple[i
                    .groupBy("org_unit", "period", "element", "product")
                    .agg(F.max("org_unit_name").alias("org_unit_name"),
                         F.max("number").alias("value"),
+                        F.min("number").alias("lowest"),
+                        F.max(F.col("value").isNotNull()).alias("filled"),
                         F.count_distinct("number").alias("_nd"),
                         F.max(F.col("number").isNull().cast("int")).alias("_nn")))
     return (cells.withColumn("n_values", F.col("_nd") + F.col("_nn"))
@@ -47,11 +50,13 @@ def ingest_cells(reports: DataFrame, elements: DataFrame, products: list[tuple[i
 
 
 def quarantine(cells: DataFrame) -> DataFrame:
-    """Cells set aside, with a reason: an invalid period or two different values."""
+    """Cells set aside, with their lowest and highest value and a reason: an invalid period
+    or two different values."""
     reason = (F.when(F.col("date").isNull(), F.lit("invalid_period"))
                .when(F.col("n_values") > 1, F.lit("conflicting_values")))
     return cells.withColumn("reason", reason).filter(F.col("reason").isNotNull()) \
-                .select("org_unit", "period", "element", "product", "n_values", "reason")
+                .select("org_unit", "period", "element", "product", "n_values", "lowest",
+                        F.col("value").alias("highest"), "reason")
 
 
 def join_crosswalk(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -80,14 +85,19 @@ def link_facilities(cells: DataFrame, crosswalk: DataFrame,
     return filter_facility_type(join_crosswalk(cells, crosswalk), facility_types)
 
 
-def series_completeness(ingested: DataFrame, product_codes: list[int]) -> DataFrame:
-    """Per facility and product: months reported (any product) and null or missing
-    dispensed months, before quantities are masked."""
-    disp = ingested.filter(classify_measure("element") == "dispensed")
-    months = (ingested.groupBy("hf_pk").agg(F.count_distinct("date").alias("num_sample"))
+def series_completeness(cells: DataFrame, crosswalk: DataFrame, product_codes: list[int],
+                        facility_types: list[str] = FACILITY_TYPES) -> DataFrame:
+    """Per master facility and product: months reported (any product) and months without a
+    dispensed entry. Cells count as they were reported: an entry that is no number, or that
+    conflicts with another, is an entry."""
+    xw = confirmed_crosswalk(crosswalk).select(F.col("id_dhis2").alias("org_unit"), "hf_pk")
+    reported = cells.filter(F.col("date").isNotNull() & ~F.col("element").contains("Comments")
+                            & last_word("org_unit_name").isin(list(facility_types))) \
+                    .join(broadcast_if_small(xw), "org_unit", "inner")
+    months = (reported.groupBy("hf_pk").agg(F.count_distinct("date").alias("num_sample"))
                       .withColumn("product", F.explode(F.array(*[F.lit(c) for c in product_codes]))))
-    present = (disp.filter(F.col("value").isNotNull())
-                   .groupBy("hf_pk", "product").agg(F.count_distinct("date").alias("_ok")))
+    present = (reported.filter(F.col("filled") & (classify_measure("element") == "dispensed"))
+                       .groupBy("hf_pk", "product").agg(F.count_distinct("date").alias("_ok")))
     return (months.join(present, ["hf_pk", "product"], "left")
                   .select("hf_pk", "product", "num_sample",
                           (F.col("num_sample") - F.coalesce(F.col("_ok"), F.lit(0))).alias("num_nans")))

@@ -18,7 +18,7 @@ from supplycast.operators import panel as P
 from supplycast.operators import reshape as R
 from supplycast.operators import timeseries as TS
 from supplycast.operators.common import broadcast_if_small
-from supplycast.sources.stages import materialize, stage_exists, stage_path, write_table
+from supplycast.sources.stages import materialize, stage_path
 from supplycast.sources.tables import Tables
 
 TEXT_COLUMNS = ["fac_name", "fac_type", "region", "district", "chiefdom"]
@@ -46,18 +46,23 @@ def ingest_reports(spark: SparkSession, root: str, redo: bool = False) -> DataFr
     products = product_list(t.medicines)
 
     cell_stage = report_cells(spark, root, redo)
-    quarantine_path = stage_path(spark, "ingest_quarantine", root)
     ingested = materialize(spark, "ingested_cells",
                            lambda: R.link_facilities(cell_stage, t.facility_crosswalk),
                            source=root, redo=redo)
-    if redo or not stage_exists(spark, quarantine_path):
-        write_table(R.quarantine(cell_stage), quarantine_path)
-        write_table(R.series_completeness(ingested, [c for c, _ in products]),
-                    stage_path(spark, "series_completeness", root))
+
+
+    def wide() -> DataFrame:
         names = [r[0] for r in ingested.select("element").distinct().orderBy("element").limit(100_001).collect()]
         if len(names) > 100_000:
             raise ValueError("too many distinct elements for a wide report")
-        write_table(R.pivot_elements(ingested, names), stage_path(spark, "wide_report", root))
+        return R.pivot_elements(ingested, names)
+
+    # each output is a stage of its own, so a run that was cut short completes what is missing
+    for name, build in {"ingest_quarantine": lambda: R.quarantine(cell_stage),
+                        "series_completeness": lambda: R.series_completeness(cell_stage, t.facility_crosswalk,
+                                                                                     [c for c, _ in products]),
+                        "wide_report": wide}.items():
+        materialize(spark, name, build, source=root, redo=redo)
     return ingested
 
 
@@ -104,8 +109,8 @@ def mask_stockouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_completeness(spark: SparkSession, root: str) -> DataFrame:
-    """Per master facility and product, before masking: months the facility reported any
-    product, and how many of them lack a usable dispensed value for this product."""
+    """Per master facility and product, as reported: months with an entry of any product, and
+    how many of them lack a dispensed entry for this product."""
     ingest_reports(spark, root)
     return spark.read.parquet(stage_path(spark, "series_completeness", root))
 

@@ -49,7 +49,7 @@ ledger_cells AS (
 )
 -- @ingest: deduplicated cells of the listed products linked through confirmed crosswalk rows.
 ingest_tagged AS (
-    SELECT r.org_unit, r.org_unit_name, r.period, coalesce(r.data_name, e.name) AS element,
+    SELECT r.org_unit, r.org_unit_name, r.period, r.value AS entry, coalesce(r.data_name, e.name) AS element,
            m.product_code AS product,
            CASE WHEN regexp_matches(regexp_replace(r.value, '^\s+|\s+$', '', 'g'),
                                     '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
@@ -59,6 +59,7 @@ ingest_tagged AS (
     JOIN medicines m ON contains(coalesce(r.data_name, e.name), m.product_name)
 ), ingest_cells AS (
     SELECT org_unit, period, element, product, max(org_unit_name) AS org_unit_name, max(number) AS value,
+           count(entry) > 0 AS filled,
            count(DISTINCT number) + max(CASE WHEN number IS NULL THEN 1 ELSE 0 END) AS n_values
     FROM ingest_tagged GROUP BY org_unit, period, element, product
 ), ingested AS (

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplycast.operators import arima
+from supplycast.operators import features as FE
 from supplycast.operators import models as MD
 from supplycast.plans import forecasting as FC
 
@@ -67,3 +68,17 @@ def test_arima_recovers_a_planted_process():
     assert theta[0] == pytest.approx(0.3, abs=0.2)
     assert arima.forecast_arima(x[:5], 3) is None
     assert len(arima.forecast_arima(x, 4)) == 4
+
+
+def test_backtest_forecasts_every_panel_row_of_the_month(spark):
+    """Made-up demand that rises by 10 per product; one facility skips the month before, one is new."""
+    rng = np.random.default_rng(5)
+    rows = [(f, p, m, float(10 * p + 5 + rng.normal(0, 1))) for f in range(12) for p in range(4) for m in range(1, 10)
+            if (f, m) != (0, 8) and (f != 1 or m == 9)]
+    panel = spark.createDataFrame(rows, "hf_pk long, product int, month int, quantity double") \
+                 .select("hf_pk", "product", F.make_date(F.lit(2021), "month", F.lit(1)).alias("date"), "quantity")
+    features = FE.model_features(panel, FC.SERIES)
+    out = FC.backtest(spark, features, panel, FC.SERIES, ["2021-09-01"], "made-up panel", n_trees=20).collect()
+    assert sorted((r.hf_pk, r.product) for r in out) == [(f, p) for f in range(12) for p in range(4)]
+    actual = np.array([r.actual for r in out])
+    assert np.abs(actual - [r.prediction for r in out]).mean() < np.abs(actual - actual.mean()).mean() / 2

@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from supplycast.operators import panel as P
+from supplycast.operators import reshape as R
 from supplycast.operators import timeseries as TS
+from supplycast.plans import panel
 
 DAY = dt.date(2021, 3, 1)
 CELLS = "hf_pk long, org_unit string, fac_name string, fac_type string, region string, district string, chiefdom string, " \
@@ -34,3 +38,31 @@ def test_incomplete_period_uses_utc_days_in_any_session(spark):
             assert [tuple(r) for r in TS.incomplete_period(reports).collect()] == [("MS", dt.date(2021, 3, 1))]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_completeness_counts_entries_as_reported(spark):
+    """Made-up cells: a word for a number and a conflicting value are entries, an empty cell is none."""
+    name = "Drug - Quantity Dispensed (D)"
+    rows = [("u", 202101, name, 1, "A CHP", "many"), ("u", 202102, name, 1, "A CHP", "3"), ("u", 202102, name, 1, "A CHP", "4"),
+            ("u", 202103, name, 1, "A CHP", None), ("u", 202113, name, 1, "A CHP", "5")]
+    reports = spark.createDataFrame([(*r[:2], r[4], "e", *r[2:3], r[5]) for r in rows],
+                                    "org_unit string, period int, org_unit_name string, data_element string, data_name string, value string")
+    elements = spark.createDataFrame([("e", name)], "data_element_id string, name string")
+    cells = R.ingest_cells(reports, elements, [(1, "Drug"), (2, "Other")])
+    crosswalk = spark.createDataFrame([("u", "Y", 7)], "id_dhis2 string, confirmed string, hf_pk long")
+    assert sorted(tuple(r) for r in R.series_completeness(cells, crosswalk, [1, 2]).collect()) == [(7, 1, 3, 1), (7, 2, 3, 3)]
+    conflict = R.quarantine(cells).filter("reason = 'conflicting_values'").collect()
+    assert [(r.lowest, r.highest) for r in conflict] == [(3.0, 4.0)]
+
+
+def test_ingest_completes_the_outputs_that_a_failed_run_left_out(spark, small_dir, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    root = small_dir + "/."  # stages of its own
+    with monkeypatch.context() as patch:
+        patch.setattr(R, "pivot_elements", fail)
+        with pytest.raises(RuntimeError):
+            panel.ingest_reports(spark, root)
+    panel.ingest_reports(spark, root)
+    assert panel.unpivot_keyword(spark, root).count() > 0
