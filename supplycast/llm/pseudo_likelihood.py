@@ -5,15 +5,20 @@ trained in numpy on the whole corpus: every task trains on its own documents, an
 tasks' weights are averaged. A document's score is the sum of the log probabilities of its
 words, each given both sides.
 
-The words are the corpus's most frequent ones; rarer words share a few hash buckets. The
-network first predicts a group of words, then the word within the group, so the cost of a
-word does not grow with the size of the vocabulary.
+Every word of the corpus has a probability of its own. The network knows the frequent words,
+and more of them the larger the corpus is; it first predicts a group of words, then the word
+within the group, so the cost of a word grows with the root of their number only. The other
+words lie in hash buckets that the network predicts like words. Such a word's probability is
+that of its bucket times the word's share of the bucket, from counts over all documents.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,49 +26,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycast.llm.common import read, text
+from supplycast.llm.common import read, stored, text
 
-GROUPS = MEMBERS = 32
+LEAST_SIDE = 32
 RARE = 32
 SIDE = 2
 WIDTH, HIDDEN = 16, 32
 BATCH = 4096
-PAD = GROUPS * MEMBERS
-SHAPES = {"embed": (PAD + 1, WIDTH), "inner": (2 * SIDE * WIDTH, HIDDEN), "inner_bias": (HIDDEN,), "group": (HIDDEN, GROUPS),
-          "group_bias": (GROUPS,), "member": (GROUPS, HIDDEN, MEMBERS), "member_bias": (GROUPS, MEMBERS)}
+KNOWN = 1 << 17
+COUNTED = 1 << 19
 
 
-class WordIds(dict):
-    """Frequent words by rank; other words by hash bucket."""
+class Numbers(dict):
+    """Numbers of the known words; other words are numbered after them by hash bucket."""
 
     def __missing__(self, word: bytes) -> int:
-        return PAD - RARE + zlib.crc32(word) % RARE
+        return len(self) + zlib.crc32(word) % RARE
 
 
-def views(weights: np.ndarray) -> dict[str, np.ndarray]:
+@dataclass
+class Vocabulary:
+    """The network has ``side`` groups of ``side`` ids: frequent words, then the buckets.
+
+    ``ids`` and ``log_shares`` give, by a word's number, its id and the log of its share of
+    that id. For words that are not known, the log of their count is still to be added.
+    """
+
+    numbers: Numbers
+    ids: np.ndarray
+    log_shares: np.ndarray
+    side: int
+
+
+def shapes(side: int) -> dict[str, tuple[int, ...]]:
+    return {"embed": (side * side + 1, WIDTH), "inner": (2 * SIDE * WIDTH, HIDDEN), "inner_bias": (HIDDEN,), "group": (HIDDEN, side),
+            "group_bias": (side,), "member": (side, HIDDEN, side), "member_bias": (side, side)}
+
+
+def views(weights: np.ndarray, side: int) -> dict[str, np.ndarray]:
     """The network's matrices as views of one flat array."""
     out, at = {}, 0
-    for name, shape in SHAPES.items():
+    for name, shape in shapes(side).items():
         size = int(np.prod(shape))
         out[name] = weights[at:at + size].reshape(shape)
         at += size
     return out
 
 
-def initial_weights() -> np.ndarray:
-    size = sum(int(np.prod(s)) for s in SHAPES.values())
+def initial_weights(side: int) -> np.ndarray:
+    size = sum(int(np.prod(s)) for s in shapes(side).values())
     return np.random.default_rng(7).normal(0, 0.1, size).astype(np.float32)
 
 
-def layout(bodies: list[str], word_ids: WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word ids of all texts with padding between them, the places of the words, and each word's text."""
-    pad, parts, lengths = [PAD] * SIDE, [], []
-    for body in bodies:
-        words = body.encode().lower().split()
-        parts.append(np.array([*pad, *map(word_ids.__getitem__, words)], np.int32))
-        lengths.append(len(words))
-    ids = np.concatenate([*parts, np.array(pad, np.int32)])
-    return ids, np.flatnonzero(ids != PAD), np.repeat(np.arange(len(bodies)), lengths)
+def split_words(body: str) -> list[bytes]:
+    return body.encode().lower().split()
+
+
+def layout(texts: list[list[bytes]], words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word ids of all texts with padding between them, the places of the words, and the words' numbers."""
+    lengths = np.array([len(t) for t in texts], np.int64)
+    numbers = np.fromiter((n for t in texts for n in map(words.numbers.__getitem__, t)), np.int32, int(lengths.sum()))
+    places = np.arange(len(numbers)) + SIDE * (np.repeat(np.arange(len(texts)), lengths) + 1)
+    ids = np.full(len(numbers) + SIDE * (len(texts) + 1), words.side ** 2, np.int32)
+    ids[places] = words.ids[numbers]
+    return ids, places, numbers
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -74,12 +100,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _forward(w: dict, ids: np.ndarray, at: np.ndarray):
     """Batch sorted by the group of its words: contexts, inputs, hidden layer, group odds, groups and their ranges."""
-    at = at[np.argsort((ids[at] // MEMBERS).astype(np.int16), kind="stable")]
+    side = len(w["group_bias"])
+    at = at[np.argsort((ids[at] // side).astype(np.int16), kind="stable")]
     context = ids[at[:, None] + [o for o in range(-SIDE, SIDE + 1) if o]]
     x = np.take(w["embed"], context, axis=0).reshape(len(at), -1)
     hidden = np.tanh(x @ w["inner"] + w["inner_bias"])
-    groups = ids[at] // MEMBERS
-    bounds = np.searchsorted(groups, np.arange(GROUPS + 1))
+    groups = ids[at] // side
+    bounds = np.searchsorted(groups, np.arange(side + 1))
     return at, context, x, hidden, _softmax(hidden @ w["group"] + w["group_bias"]), groups, bounds
 
 
@@ -92,27 +119,27 @@ def _members(w: dict, hidden: np.ndarray, groups: np.ndarray, bounds: np.ndarray
     return _softmax(logits)
 
 
-def log_probabilities(weights: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Log probability of the word at each place, given its neighbours."""
-    w, out = views(weights), np.zeros(len(ids))
+def log_probabilities(weights: np.ndarray, side: int, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Log probability of the id at each place, given its neighbours."""
+    w, out = views(weights, side), np.zeros(len(ids))
     for i in range(0, len(places), BATCH):
         at, _, _, hidden, odds, groups, bounds = _forward(w, ids, places[i:i + BATCH])
         row = np.arange(len(at))
-        own = odds[row, groups] * _members(w, hidden, groups, bounds)[row, ids[at] % MEMBERS]
+        own = odds[row, groups] * _members(w, hidden, groups, bounds)[row, ids[at] % side]
         out[at] = np.log(np.maximum(own, 1e-30))
     return out[places]
 
 
-def train(weights: np.ndarray, scale: np.ndarray, ids: np.ndarray, places: np.ndarray, rate: float = 0.05) -> None:
+def train(weights: np.ndarray, side: int, scale: np.ndarray, ids: np.ndarray, places: np.ndarray, rate: float = 0.05) -> None:
     """One pass of Adagrad over the words at ``places``, changing ``weights`` and ``scale`` in place."""
-    w, gradient = views(weights), np.zeros_like(weights)
-    d = views(gradient)
+    w, gradient = views(weights, side), np.zeros_like(weights)
+    d = views(gradient, side)
     for i in range(0, len(places), BATCH):
         gradient[:] = 0
         at, context, x, hidden, odds, groups, bounds = _forward(w, ids, places[i:i + BATCH])
         row, members = np.arange(len(at)), _members(w, hidden, groups, bounds)
         odds[row, groups] -= 1
-        members[row, ids[at] % MEMBERS] -= 1
+        members[row, ids[at] % side] -= 1
         d["group"][:], d["group_bias"][:] = hidden.T @ odds, odds.sum(0)
         back = odds @ w["group"].T
         for g in np.flatnonzero(np.diff(bounds)):
@@ -122,7 +149,7 @@ def train(weights: np.ndarray, scale: np.ndarray, ids: np.ndarray, places: np.nd
             back[part] += p @ w["member"][g].T
         back *= 1 - hidden * hidden
         d["inner"][:], d["inner_bias"][:] = x.T @ back, back.sum(0)
-        order = np.argsort(context.astype(np.int16), axis=None, kind="stable")  # 16 bits: radix sort
+        order = np.argsort(context.astype(np.min_scalar_type(side * side)), axis=None, kind="stable")  # up to 16 bits: radix sort
         found = context.ravel()[order]
         start = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
         d["embed"][found[start]] = np.add.reduceat(np.take((back @ w["inner"].T).reshape(-1, WIDTH), order, axis=0), start)
@@ -131,19 +158,56 @@ def train(weights: np.ndarray, scale: np.ndarray, ids: np.ndarray, places: np.nd
         weights -= rate * gradient / (np.sqrt(scale) + 1e-6)
 
 
-def frequent_words(docs: DataFrame) -> WordIds:
-    """Ids of the corpus's most frequent words, counted over all documents."""
-    counts = docs.select(F.explode(F.split(F.lower(text()), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''").groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(PAD - RARE).collect()
-    return WordIds({r.word.encode(): i for i, r in enumerate(top)})
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` and its count ``n`` over all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        table = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for body in batch.column(0).to_pylist():
+                counts.update(split_words(body))
+                if len(counts) > COUNTED:
+                    yield table()
+                    counts.clear()
+        yield table()
 
+    return docs.select(text().alias("text")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def fit(docs: DataFrame) -> tuple[WordIds, np.ndarray]:
-    """Vocabulary and weights learned from every document, each in one of two rounds.
+
+def vocabulary(counts: DataFrame, known: int = KNOWN) -> Vocabulary:
+    """The vocabulary for a corpus with these word counts; at most ``known`` words are held in memory.
+
+    The network gets the words seen at least half as often as the root of the corpus's
+    length, and as many more as fill its groups.
+    """
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)
+    total = int((sizes["n"] * sizes["words"]).sum())
+    frequent = int(sizes["words"][sizes["n"] >= math.sqrt(total) / 2].sum())
+    side = max(LEAST_SIDE, math.ceil(math.sqrt(frequent + RARE)))
+    held = sizes["n"][sizes["words"].cumsum() <= known]
+    top = counts.where(F.col("n") >= int(held.min())).collect() if len(held) else []
+    top.sort(key=lambda r: (-r.n, r.word))
+    own = min(len(top), side * side - RARE)
+
+    in_bucket = np.zeros(RARE)
+    for r in counts.groupBy((F.crc32("word") % RARE).alias("bucket")).agg(F.sum("n").alias("n")).collect():
+        in_bucket[r.bucket] = r.n
+    buckets = np.array([zlib.crc32(r.word) % RARE for r in top] + list(range(RARE)))
+    seen = np.array([r.n for r in top] + [1] * RARE, float)
+    np.subtract.at(in_bucket, buckets[:own], seen[:own])
+    log_shares = np.log(seen / np.maximum(in_bucket, 1)[buckets])
+    log_shares[:own] = 0
+    ids = side * side - RARE + buckets
+    ids[:own] = np.arange(own)
+    return Vocabulary(Numbers({bytes(r.word): i for i, r in enumerate(top)}), ids.astype(np.int32), log_shares, side)
+
+
+def fit(docs: DataFrame, words: Vocabulary) -> np.ndarray:
+    """Weights learned from every document, each in one of two rounds.
 
     An eighth of the texts, chosen by hash, gives all tasks a common start for the rest.
     """
-    word_ids, weights = frequent_words(docs), initial_weights()
+    weights = initial_weights(words.side)
     rows = docs.select(text().alias("text"))
     first = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
     for part in (rows.where(first), rows.where(~first)):
@@ -152,8 +216,8 @@ def fit(docs: DataFrame) -> tuple[WordIds, np.ndarray]:
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, scale, seen = start.copy(), np.full_like(start, 1e-4), 0
             for batch in batches:
-                ids, places, _ = layout(batch.column(0).to_pylist(), word_ids)
-                train(own, scale, ids, places)
+                ids, places, _ = layout([split_words(body) for body in batch.column(0).to_pylist()], words)
+                train(own, words.side, scale, ids, places)
                 seen += len(places)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own.astype(float) * seen),
@@ -164,26 +228,38 @@ def fit(docs: DataFrame) -> tuple[WordIds, np.ndarray]:
         if len(rows_out):
             weights = np.empty_like(start)
             weights[rows_out["i"]] = rows_out["value"]
-    return word_ids, weights
+    return weights
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, known: int = KNOWN) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` of every row of ``docs``.
 
     Texts without words (null, empty, blank) have log likelihood 0 and no mean. Rows repeat
-    as they do in ``docs``; other columns are ignored.
+    as they do in ``docs``; other columns are ignored. Counts of words beyond the ``known``
+    most frequent are joined from a table.
     """
-    word_ids, weights = fit(docs)
+    counts = stored(count_words(docs), "words")
+    words = vocabulary(counts, known)
+    weights = fit(docs, words)
 
     def score(bodies: pd.Series) -> pd.DataFrame:
-        ids, places, owner = layout(list(bodies), word_ids)
-        logs = log_probabilities(weights, ids, places)
-        return pd.DataFrame({"n_words": np.bincount(owner, minlength=len(bodies)),
-                             "log_likelihood": np.bincount(owner, logs, len(bodies)).astype(float)})
-
-    scored = docs.select("doc_id", F.pandas_udf(score, "n_words long, log_likelihood double")(text()).alias("s"))
-    return scored.select("doc_id", "s.n_words", "s.log_likelihood",
-                         F.when(F.col("s.n_words") > 0, F.col("s.log_likelihood") / F.col("s.n_words")).alias("mean_log_likelihood"))
+        texts = [split_words(body) for body in bodies]
+        ids, places, numbers = layout(texts, words)
+        lengths = np.array([len(t) for t in texts], np.int64)
+        logs = log_probabilities(weights, words.side, ids, places) + words.log_shares[numbers]
+        ends = np.cumsum(lengths)
+        others = [[t[i] for i in np.flatnonzero(numbers[end - len(t):end] >= len(words.numbers))] for t, end in zip(texts, ends)]
+        return pd.DataFrame({"n_words": lengths, "others": others,
+                             "log_likelihood": np.bincount(np.repeat(np.arange(len(texts)), lengths), logs, len(texts)).astype(float)})
+
+    scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.pandas_udf(
+        score, "n_words long, others array<binary>, log_likelihood double")(text()).alias("s")).select("row", "doc_id", "s.*"), "scores")
+    # the log of a count of one is zero
+    rest = (scored.select("row", F.explode("others").alias("word")).join(counts.where("n > 1"), "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("rest")))
+    whole = F.col("log_likelihood") + F.coalesce("rest", F.lit(0.0))
+    return (scored.join(rest, "row", "left").select("doc_id", "n_words", whole.alias("log_likelihood"),
+                                                    F.when(F.col("n_words") > 0, whole / F.col("n_words")).alias("mean_log_likelihood")))
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,6 +150,22 @@ def test_likelihood_prefers_the_order_it_has_seen(spark, docs):
     assert pseudo_likelihood.score_documents(docs).count() == 14
 
 
+def test_likelihood_gives_every_word_its_own_probability(spark):
+    rng = random.Random(8)
+    often, seldom = [f"often{i}" for i in range(1100)], [f"seldom{i}" for i in range(400)]
+    corpus = [(i, " ".join(rng.sample(often, 1100) * 10 + rng.sample(seldom, 40))) for i in range(40)]
+    corpus += [(100, "junk" + " junk".join(map(str, range(300)))), (101, " ".join(rng.choices(seldom, k=300)))]
+    frame = spark.createDataFrame(corpus, "doc_id long, text string").coalesce(1)
+    counts = pseudo_likelihood.count_words(frame)
+    words = pseudo_likelihood.vocabulary(counts)
+    shares = np.bincount(words.ids[:len(words.numbers)], np.exp(words.log_shares[:len(words.numbers)]))
+    assert np.allclose(shares[shares > 0], 1)  # the words of an id share its whole probability
+    assert words.side ** 2 - pseudo_likelihood.RARE >= 1100  # more frequent words, more ids
+    got, joined = ({r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score_documents(frame, known=k).collect()} for k in (1 << 17, 1300))
+    assert got[100] < got[101] - 1  # words seen once are less likely than words seen several times
+    assert all(abs(got[i] - joined[i]) < 1e-3 for i in got)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:4]:
