@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,13 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not in ``ids`` (null ids compare as equal)."""
-    gone = ids.select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+def without_copies(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that ``copies`` does not return.
+
+    ``copies`` gets the texts with a ``doc_id`` that no two rows share. It sorts like the
+    document's own id, null last, so rows are told apart also where ids repeat or are missing.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    gone = copies(rows.select(key.alias("doc_id"), "text")).select("doc_id._row")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)

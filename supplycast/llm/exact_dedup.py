@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycast.llm.common import read, text, without
+from supplycast.llm.common import read, text, without_copies
 
 # runs of white space that are not already a single space
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -49,4 +49,4 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the copies: one document of each text stays, with all its columns."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    return without_copies(docs, lambda rows: exact_duplicates(rows).where(~F.col("kept")))

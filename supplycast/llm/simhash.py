@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycast.llm.common import read, stored, text, without
+from supplycast.llm.common import read, stored, text, without_copies
 from supplycast.llm.components import components
 
 FAN = 8
@@ -173,4 +173,4 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, the one with the smallest id, of each component."""
-    return without(docs, near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return without_copies(docs, lambda rows: near_duplicates(rows).where(F.col("doc_id") != F.col("component_id")))

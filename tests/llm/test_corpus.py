@@ -52,6 +52,15 @@ def test_exact_duplicates_with_a_colliding_hash(docs):
     assert {r.doc_id for r in exact_dedup.drop_copies(docs).collect()} == {3, 4, 11, 12, 20, 21, 22, 23, 24, 25}
 
 
+def test_copies_are_dropped_row_by_row(spark):
+    first, other, third, fourth = (prose(seed, 200) for seed in (31, 32, 33, 34))
+    corpus = [(1, first), (None, first), (None, other), (2, third), (2, first), (None, fourth), (None, fourth)]
+    frame = spark.createDataFrame(corpus, "doc_id long, text string")
+    for drop in (exact_dedup.drop_copies, simhash.drop_near_copies):
+        kept = [(r.doc_id, r.text) for r in drop(frame).collect()]
+        assert len(kept) == 4 and set(kept) == {(1, first), (None, other), (2, third), (None, fourth)}
+
+
 def test_tokens_equal_the_tokenizer_and_decode_to_the_text(docs, rows):
     tok = Tokenizer.from_file(vocabulary_path())
     expected = sorted((str(i), tok.encode(t or "", add_special_tokens=False).ids, t or "") for i, t, *_ in rows)
