@@ -52,7 +52,9 @@ def pack(docs: DataFrame, vocabulary: str, shares: dict[str, float] | None = Non
     hold the others in their proportions.
 
     Returns a row per piece: ``doc_id``, ``start`` (tokens of the document before it),
-    ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``source``.
+    ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``source``. ``ids``
+    holds the piece's token ids as little-endian unsigned 32-bit integers; a sequence is its
+    pieces' ids in order of ``offset``.
     Null text counts as empty (one token), a null source is a queue of its own, and rows
     with equal or null ids are packed one by one. Other columns are ignored.
     """
@@ -98,21 +100,25 @@ def pack(docs: DataFrame, vocabulary: str, shares: dict[str, float] | None = Non
     placed = in_window.join(stored(turn.join(window_at, "w").select("w", "source", (F.col("base") + F.col("ahead")).alias("base")), "turns"),
                             ["w", "source"]).withColumn("at", F.col("base") + F.col("within"))
 
-    # cut again where a sequence ends, and take the checksums from the stored ids
+    # cut again where a sequence ends, and take the pieces' tokens from the stored ids
     cut = placed.withColumn("sequence_id", F.explode(F.sequence(F.floor(F.col("at") / sequence), F.floor((F.col("at") + F.col("length") - 1) / sequence))))
     lo = F.greatest("at", F.col("sequence_id") * sequence)
     hi = F.least(F.col("at") + F.col("length"), (F.col("sequence_id") + 1) * sequence)
     pieces = cut.select("row", F.struct((F.col("start") + lo - F.col("at")).alias("start"), (hi - lo).alias("length"), "sequence_id",
                                         (lo - F.col("sequence_id") * sequence).alias("offset")).alias("piece"))
     own = pieces.groupBy("row").agg(F.collect_list("piece").alias("pieces"))
-    checked = F.transform("pieces", lambda p: F.struct(
+    filled = F.transform("pieces", lambda p: F.struct(
         p["start"].alias("start"), p["length"].alias("length"),
-        F.crc32(F.substring(F.col("ids"), (p["start"] * 4 + 1).cast("int"), (p["length"] * 4).cast("int"))).alias("ids_crc32"),
+        F.substring(F.col("ids"), (p["start"] * 4 + 1).cast("int"), (p["length"] * 4).cast("int")).alias("ids"),
         p["sequence_id"].alias("sequence_id"), p["offset"].alias("offset")))
-    return (tokens.join(own, "row").select("doc_id", "source", F.col("n").alias("doc_tokens"), F.inline(checked))
-            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"))
+    return (tokens.join(own, "row").select("doc_id", "source", F.col("n").alias("doc_tokens"), F.inline(filled))
+            .select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "source"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens, sources in the corpus's own proportions."""
-    return pack(read(spark, tables_dir, "documents"), vocabulary_path())
+    """All documents packed into sequences of 1024 tokens, sources in the corpus's own proportions.
+
+    The pieces' token ids are given as their CRC-32.
+    """
+    pieces = pack(read(spark, tables_dir, "documents"), vocabulary_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")

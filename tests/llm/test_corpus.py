@@ -3,7 +3,6 @@
 import base64
 import hashlib
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -80,7 +79,8 @@ def test_packing_places_each_token_once(docs, rows):
             assert (p.offset == p.length.cumsum() - p.length).all()
     own = pieces[pieces.doc_id == 24].sort_values("start")
     ids = np.array(tok.encode(rows[10][1], add_special_tokens=False).ids + [0], "<u4")
-    assert [zlib.crc32(ids[s:s + n].tobytes()) for s, n in zip(own.start, own.length)] == list(own.ids_crc32)
+    assert [ids[s:s + n].tobytes() for s, n in zip(own.start, own.length)] == list(map(bytes, own.ids))
+    assert (pieces.ids.map(len) == 4 * pieces.length).all()
     assert packing.pack(docs.limit(0), vocabulary_path()).count() == 0
 
 
@@ -180,4 +180,4 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, mid_dir):
     for _, stage in corpus_pipeline.STAGES[:4]:
         kept = stage(spark, docs, mid_dir)
         assert kept.columns == docs.columns
-    assert corpus_pipeline.run(spark, mid_dir).where("length < 1").count() == 0
+    assert corpus_pipeline.run(spark, mid_dir).where("length < 1 or octet_length(ids) <> 4 * length").count() == 0
