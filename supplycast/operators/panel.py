@@ -73,15 +73,15 @@ def mask_quantity(measures: DataFrame, masks: tuple[str, ...] = tuple(MASKS)) ->
 def drop_and_fill(masked: DataFrame) -> DataFrame:
     """Rows with a quantity, other null numbers as 0, and one row per facility, product and month.
 
-    Where several reporting units of a facility have a quantity, the row of the least unit
-    stays whole, so that its quantity and its facility columns belong together.
+    Where several reporting units of a facility have a quantity, their quantities and reported
+    averages are summed. The facility columns all come from the least unit.
     """
     rows = masked.filter(F.col("quantity").isNotNull()) \
         .withColumnsRenamed({"avg3": "avg_3months", "avg6": "avg_6months"}) \
         .fillna(0.0, subset=["latitude", "longitude", "avg_3months", "avg_6months"])
-    others = [c for c in PANEL_COLUMNS if c not in PANEL_KEYS]
-    return (rows.groupBy(*PANEL_KEYS).agg(F.min_by(F.struct(*others), "org_unit").alias("row"))
-            .select(*PANEL_KEYS, "row.*").select(*PANEL_COLUMNS))
+    sums = [F.sum(c).alias(c) for c in ("quantity", "avg_3months", "avg_6months")]
+    return (rows.groupBy(*PANEL_KEYS).agg(F.min_by(F.struct(*FACILITY_COLUMNS), "org_unit").alias("facility"), *sums)
+            .select("*", "facility.*").select(*PANEL_COLUMNS))
 
 
 def trim_outliers(panel: DataFrame, q: float = 0.95, groups: list[str] = ["product", "fac_type"],

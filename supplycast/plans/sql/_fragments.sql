@@ -112,12 +112,13 @@ panel_kinds AS (
     FROM panel_kinds GROUP BY hf_pk, org_unit, product, date
 ), panel_untrimmed AS (
     SELECT hf_pk, fac_name, fac_type, region, district, chiefdom, coalesce(latitude, 0) AS latitude,
-           coalesce(longitude, 0) AS longitude, product, date, D AS quantity,
-           coalesce(avg3, 0) AS avg_3months, coalesce(avg6, 0) AS avg_6months
+           coalesce(longitude, 0) AS longitude, product, date, sum(D) OVER units AS quantity,
+           sum(coalesce(avg3, 0)) OVER units AS avg_3months, sum(coalesce(avg6, 0)) OVER units AS avg_6months
     FROM unit_measures
     WHERE coalesce(A, 0) + coalesce(B, 0) + coalesce(C, 0) + coalesce(D, 0) + coalesce(E, 0) + coalesce(F, 0) != 0
       AND (coalesce(A + B - E = D, false) OR coalesce(B + C = D + E, false))
       AND NOT coalesce(F > 0, false) AND D IS NOT NULL
+    WINDOW units AS (PARTITION BY hf_pk, product, date)
     QUALIFY row_number() OVER (PARTITION BY hf_pk, product, date ORDER BY org_unit) = 1
 ), panel_thresholds AS (
     SELECT product, fac_type, quantile_cont(quantity, 0.95) AS thr

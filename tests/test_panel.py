@@ -21,11 +21,11 @@ def cells(unit, name, kind, district, dispensed, lat):
     return [(7, unit, name, kind, "R", district, "C", lat, 1.0, DAY, 2, f"Drug - {e}", v) for e, v in values.items()]
 
 
-def test_two_units_of_one_facility_do_not_mix(spark):
+def test_two_units_of_one_facility_add_up(spark):
     rows = cells("b", "Alpha Hospital", "Hospital", "East", 90.0, 9.0) + cells("a", "Zeta CHP", "CHP", "West", 10.0, 5.0)
     masked = P.mask_quantity(P.panel_measures(spark.createDataFrame(rows, CELLS), per_unit=True))
     (row,) = P.drop_and_fill(masked).collect()
-    assert (row.fac_name, row.fac_type, row.district, row.latitude, row.quantity) == ("Zeta CHP", "CHP", "West", 5.0, 10.0)
+    assert (row.fac_name, row.fac_type, row.district, row.latitude, row.quantity) == ("Zeta CHP", "CHP", "West", 5.0, 100.0)
     assert (row.avg_3months, row.avg_6months) == (0.0, 0.0)  # missing averages drop no row
 
 
