@@ -15,7 +15,7 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _byte_of_character() -> dict[str, int]:
+def character_bytes() -> dict[str, int]:
     """Vocabulary files write a byte as itself if it is printable, else as the next character from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in printable]
@@ -27,7 +27,7 @@ def load_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     with open(path, encoding="utf-8") as fh:
         spec = json.load(fh)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    byte_of = _byte_of_character()
+    byte_of = character_bytes()
     return {bytes(byte_of[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}, special
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,20 @@ def text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def slices(bodies: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive parts of an array of texts, each of about ``size`` bytes or a single longer text.
+
+    An empty array is its own only part.
+    """
+    ends, start = np.cumsum(pc.binary_length(bodies).to_numpy()), 0
+    if not len(bodies):
+        yield bodies
+    while start < len(bodies):
+        stop = max(start + 1, int(np.searchsorted(ends, size + (ends[start - 1] if start else 0), "right")))
+        yield bodies.slice(start, stop - start)
+        start = stop
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
