@@ -6,8 +6,8 @@ themselves). Where two tokens in a row make up a longer one, they are merged, lo
 whichever two they are; the library wants all such pairs listed.
 
 Texts are cut before each space that a visible character follows. No token crosses such a
-place, so every distinct piece of a batch slice is encoded once and its ids are laid out by
-Arrow wherever it stands. Decoding looks up the bytes of each id and joins them before it reads
+place. Each distinct piece of a batch slice is split into words once, each distinct word is encoded
+once, and Arrow lays the ids out wherever it stands. Decoding looks up the bytes of each id and joins them before it reads
 them as text, so a character that two or three tokens share comes out whole.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -29,9 +30,8 @@ from supplycast.llm.byte_bpe import character_bytes
 from supplycast.llm.common import read, slices, text
 
 CUT = re.compile(r"(?= \S)")
-SLICE_BYTES = 8_000_000
-CALL_PIECES = 20_000
-ENCODED = "struct<ids: binary, starts: array<int>, ends: array<int>>"
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
+SLICE_BYTES = 6_000_000
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -56,48 +56,81 @@ def byte_level_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
+class Codec:
+    """The merging model, the characters that stand for bytes, and the bytes of every id."""
+
+    def __init__(self, spec: str):
+        tokenizer, byte_of = Tokenizer.from_str(spec), character_bytes()
+        self.model, self.splitter = tokenizer.model, tokenizer.pre_tokenizer
+        self.characters = str.maketrans({chr(b): c for c, b in byte_of.items()})
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        pieces = [b""] * (1 + max(vocabulary.values()))
+        for piece, i in vocabulary.items():
+            pieces[i] = bytes(map(byte_of.__getitem__, piece))
+        self.pieces = pa.array(pieces, pa.large_binary())
+
+    def words(self, piece: str) -> list[str]:
+        """The stretches of a text that are merged each by itself."""
+        if piece.isascii():
+            return ASCII_WORD.findall(piece)
+        return [piece[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(piece)]
+
+    def ids(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+
+
 @lru_cache(maxsize=2)
-def _loaded(spec: str) -> tuple[Tokenizer, pa.Array]:
-    """The tokenizer, and the bytes of every id."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer, byte_of = Tokenizer.from_str(spec), character_bytes()
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    pieces = [b""] * (1 + max(vocabulary.values()))
-    for piece, i in vocabulary.items():
-        pieces[i] = bytes(map(byte_of.__getitem__, piece))
-    return tokenizer, pa.array(pieces, pa.large_binary())
-
-
-def _spans(bodies: pa.Array, lengths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First character of each token, and the one after its last, counted from its text's start.
-
-    ``lengths`` has the bytes of each token, ``counts`` the tokens of each text. A token that
-    holds a part of a character spans that whole character.
-    """
-    data = np.frombuffer(b"".join(bodies.cast(pa.binary()).to_pylist()), np.uint8)
-    character = np.cumsum((data & 0xC0) != 0x80)  # of each byte, from 1
-    ends = np.cumsum(lengths)
-    sizes = pc.binary_length(bodies).to_numpy()
-    before = np.repeat(np.r_[0, character][np.cumsum(sizes) - sizes], counts)
-    return (character[ends - lengths] - 1 - before).astype(np.int32), (character[ends - 1] - before).astype(np.int32)
+def codec(spec: str) -> Codec:
+    """The codec of a tokenizer, made once in each Python worker."""
+    return Codec(spec)
 
 
-def _encoded(bodies: pa.Array, tokenizer: Tokenizer, pieces: pa.Array) -> pa.StructArray:
-    """Ids of each text, with the characters that each id spans."""
-    units, bounds = [], [0]
+def _each_once(parts: list[str], compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``compute`` of every part, done once for equal ones."""
+    coded = pa.array(parts, pa.string()).dictionary_encode()
+    return compute(coded.dictionary).take(coded.indices)
+
+
+def _joined(lists: pa.Array, bounds: list[int]) -> pa.Array:
+    """Lists put together from each bound to the next."""
+    ends = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())][bounds]
+    return pa.ListArray.from_arrays(ends.astype(np.int32), lists.flatten())
+
+
+def _split(bodies: pa.Array, cut: Callable[[str], list[str]]) -> tuple[list[str], list[int]]:
+    """All parts of the texts, and where each text's parts begin (and the last ones end)."""
+    parts, bounds = [], [0]
     for body in bodies.to_pylist():
-        units += CUT.split(body)
-        bounds.append(len(units))
-    distinct = pa.array(units, pa.string()).dictionary_encode()
-    found = [pa.array([e.ids for e in tokenizer.encode_batch_fast(distinct.dictionary.slice(i, CALL_PIECES).to_pylist(), add_special_tokens=False)],
-                      pa.list_(pa.uint32())) for i in range(0, len(distinct.dictionary), CALL_PIECES)]
-    lists = pa.concat_arrays(found or [pa.array([], pa.list_(pa.uint32()))]).take(distinct.indices)
-    ids = lists.flatten()
-    ends = np.r_[0, np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)][bounds].astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(bodies), [None, pa.py_buffer((4 * ends).tobytes()), pa.py_buffer(ids.to_numpy().astype("<u4"))])
-    lengths = pc.binary_length(pieces).take(ids).to_numpy()
-    spans = [pa.ListArray.from_arrays(ends, x) for x in _spans(bodies, lengths, np.diff(ends))]
-    return pa.StructArray.from_arrays([packed, *spans], ["ids", "starts", "ends"])
+        parts += cut(body)
+        bounds.append(len(parts))
+    return parts, bounds
+
+
+def _encoded(bodies: pa.Array, own: Codec) -> pa.Array:
+    """Packed ids of each text."""
+    def of_words(words: pa.Array) -> pa.Array:
+        return pa.array(map(own.ids, words.to_pylist()), pa.list_(pa.uint32()))
+
+    def of_pieces(pieces: pa.Array) -> pa.Array:
+        words, bounds = _split(pieces, own.words)
+        return _joined(_each_once(words, of_words), bounds)
+
+    pieces, bounds = _split(bodies, CUT.split)
+    ids = _joined(_each_once(pieces, of_pieces), bounds)
+    ends = (4 * ids.offsets.to_numpy()).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bodies), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(ids.values.to_numpy().astype("<u4").tobytes())])
+
+
+def _spans(bodies: pa.Array, ids: pa.Array, pieces: pa.Array) -> pa.StructArray:
+    """First character of each token, and the one after its last."""
+    data = np.frombuffer(b"".join(bodies.cast(pa.binary()).to_pylist()), np.uint8)
+    character = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]  # characters begun up to each byte
+    counts = pc.binary_length(ids).to_numpy() // 4
+    ends = np.cumsum(pc.binary_length(pieces).take(pa.array(np.frombuffer(b"".join(ids.to_pylist()), "<u4"))).to_numpy())
+    starts, sizes = np.r_[0, ends[:-1]][:len(ends)], pc.binary_length(bodies).to_numpy()
+    before, bounds = np.repeat(character[np.cumsum(sizes) - sizes], counts), np.r_[0, np.cumsum(counts)].astype(np.int32)
+    spans = (character[starts + 1] - 1 - before, character[ends] - before)
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, x.astype(np.int32)) for x in spans], ["starts", "ends"])
 
 
 def _decoded(ids: pa.Array, pieces: pa.Array) -> pa.Array:
@@ -109,22 +142,46 @@ def _decoded(ids: pa.Array, pieces: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), spelled.buffers()[2] or pa.py_buffer(b"")])
 
 
+def _codec_of(spark: SparkSession, ranks: str) -> Callable[[], Codec]:
+    """Gives a task the codec of a rank file, which only Spark's driver reads."""
+    spec = spark.sparkContext.broadcast(byte_level_tokenizer(load_ranks(ranks)).to_str())
+    return lambda: codec(spec.value)
+
+
 def encode(docs: DataFrame, ranks: str) -> DataFrame:
-    """``docs`` with the token ``ids`` of every text, and the characters that each id spans.
+    """``docs`` with the token ``ids`` of every text, as little-endian unsigned 32-bit integers.
 
-    ``ranks`` is the path of a rank file. ``ids`` holds little-endian unsigned 32-bit integers;
-    token i covers the characters from ``starts[i]`` up to ``ends[i]``. Null counts as the empty
-    text, which has no ids. Special tokens in a text are ordinary text. Rows stay as they are,
-    also with equal or missing ids; columns named ``ids``, ``starts`` and ``ends`` are replaced.
+    ``ranks`` is the path of a rank file. Null counts as the empty text, which has no ids. Special
+    tokens in a text are ordinary text. Rows stay as they are, also with equal or missing document
+    ids; a column named ``ids`` is replaced.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(byte_level_tokenizer(load_ranks(ranks)).to_str())
+    of_task = _codec_of(docs.sparkSession, ranks)
 
-    @F.arrow_udf(ENCODED)
+    @F.arrow_udf("binary")
     def encoded(bodies: pa.Array) -> pa.Array:
-        return pa.chunked_array([_encoded(part, *_loaded(spec.value)) for part in slices(bodies, SLICE_BYTES)]).combine_chunks()
+        return pa.chunked_array([_encoded(part, of_task()) for part in slices(bodies, SLICE_BYTES)]).combine_chunks()
+
+    return docs.withColumn("ids", encoded(text()))
+
+
+def token_spans(encoded: DataFrame, ranks: str) -> DataFrame:
+    """``encoded`` with ``starts`` and ``ends``: the characters of ``text`` that each of its ``ids`` covers.
+
+    Token i covers the characters from ``starts[i]`` up to ``ends[i]``; one that holds a part of a
+    character covers that whole character. Columns with these names are replaced.
+    """
+    of_task = _codec_of(encoded.sparkSession, ranks)
+
+    @F.arrow_udf("struct<starts: array<int>, ends: array<int>>")
+    def spans(bodies: pa.Array, ids: pa.Array) -> pa.Array:
+        parts, start = [], 0
+        for part in slices(bodies, SLICE_BYTES):
+            parts.append(_spans(part, ids.slice(start, len(part)), of_task().pieces))
+            start += len(part)
+        return pa.chunked_array(parts).combine_chunks()
 
-    columns = [c for c in docs.columns if c.lower() not in ("ids", "starts", "ends")]
-    return docs.select(*columns, encoded(text()).alias("ids")).select(*columns, "ids.*")
+    columns = [c for c in encoded.columns if c.lower() not in ("starts", "ends")]
+    return encoded.select(*columns, spans(text(), "ids").alias("starts")).select(*columns, "starts.*")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -133,11 +190,11 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     Ids may be any part of a text's ids. Where they begin or end within a character, the bytes
     are those of the ids, and the text has U+FFFD there. Null ids decode to null.
     """
-    spec = encoded.sparkSession.sparkContext.broadcast(byte_level_tokenizer(load_ranks(ranks)).to_str())
+    of_task = _codec_of(encoded.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def spelled(ids: pa.Array) -> pa.Array:
-        return pa.chunked_array([_decoded(part, _loaded(spec.value)[1]) for part in slices(ids, SLICE_BYTES)]).combine_chunks()
+        return pa.chunked_array([_decoded(part, of_task().pieces) for part in slices(ids, SLICE_BYTES)]).combine_chunks()
 
     return (encoded.withColumn("decoded", F.when(F.col("ids").isNotNull(), spelled(F.coalesce("ids", F.lit(b"")))))
             .withColumn("decoded_text", F.make_valid_utf8(F.col("decoded").cast("string"))))

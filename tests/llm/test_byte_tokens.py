@@ -22,9 +22,10 @@ def test_ids_spans_and_decoding(spark, monkeypatch):
     expected = reference()
     rows = [(i if i != 5 else None, t, "kept", 1.5) for i, t in enumerate(TEXTS)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, ends string, n double")
-    encoded = byte_tokens.encode(frame, byte_tokens.ranks_path())
+    ranks = byte_tokens.ranks_path()
+    encoded = byte_tokens.token_spans(byte_tokens.encode(frame, ranks), ranks)
     assert encoded.columns == ["doc_id", "text", "n", "ids", "starts", "ends"]
-    found = byte_tokens.decode(encoded, byte_tokens.ranks_path()).collect()
+    found = byte_tokens.decode(encoded, ranks).collect()
     assert len(found) == len(rows)
     for r in found:
         body = r.text or ""
@@ -35,7 +36,7 @@ def test_ids_spans_and_decoding(spark, monkeypatch):
         for start, end, low, high in zip(r.starts, r.ends, [0, *ends], ends):
             piece = body.encode()[low:high].decode(errors="ignore")
             assert piece in body[start:end] and 0 < len(body[start:end]) <= len(piece) + 2
-    assert byte_tokens.decode(byte_tokens.encode(frame.limit(0), byte_tokens.ranks_path()), byte_tokens.ranks_path()).count() == 0
+    assert byte_tokens.decode(byte_tokens.encode(frame.limit(0), ranks), ranks).count() == 0
 
 
 def test_a_cut_character_decodes_to_a_replacement(spark):
