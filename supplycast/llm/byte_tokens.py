@@ -31,7 +31,7 @@ from supplycast.llm.common import read, slices, text
 
 CUT = re.compile(r"(?= \S)")
 ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_500_000
 
 
 def ranks_path(folder: str | None = None) -> str:
