@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from supplycast.llm.common import read, text
 
 FRAME_CHARS = 1 << 16
+ROWS = 500  # held as Python objects at a time
 FRAMES = "array<struct<ends: long, data: binary>>"
 FRAME_TYPE = pa.list_(pa.struct([("ends", pa.int64()), ("data", pa.binary())]))
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -67,7 +68,9 @@ def _per_row(kind: str, arrow_type: pa.DataType, compute: Callable, *columns: Co
     @F.arrow_udf(kind)
     def rows(*arrays: pa.Array) -> pa.Array:
         codec = Codec()
-        return pa.array((compute(codec, *(x.as_py() for x in values)) for values in zip(*arrays)), arrow_type)
+        parts = [pa.array([compute(codec, *(x.as_py() for x in values)) for values in zip(*(a.slice(i, ROWS) for a in arrays))], arrow_type)
+                 for i in range(0, len(arrays[0]), ROWS)]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return rows(*columns)
 
