@@ -255,7 +255,7 @@ def model_features(panel: DataFrame, keys: list[str], lead: int = 1, value: str
 
     Per series (one window, one shuffle by series key): expanding mean, rolling means of
     2 to 6 rows, six lags filled with the expanding mean, rolling stds of 3 and 6 rows,
-    the slope over 3 rows; calendar parts of the month; rolling means of the pooled
+    the months reported so far and in the last 3, 6 and 12 rows, the slope over 3 rows; calendar parts of the month; rolling means of the pooled
     (per product) monthly total over 2 to 6 and 10 months; text columns replaced by
     codes. ``target`` is the value ``lead`` calendar months later (null if absent), and
     ``date`` then moves forward by ``lead``, so each row is dated by the month it
@@ -272,6 +272,9 @@ def model_features(panel: DataFrame, keys: list[str], lead: int = 1, value: str
     for k in (3, 6):
         cols[f"{value}_std_{k}"] = F.coalesce(F.stddev_samp(v).over(w.rowsBetween(1 - k, Window.currentRow)),
                                               F.lit(0.0))
+    cols["months"] = F.count(v).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for k in (3, 6, 12):
+        cols[f"months_{k}"] = F.count(v).over(w.rowsBetween(1 - k, Window.currentRow))
     cols["slope_3"] = F.coalesce((v - F.lag(v, 3).over(w)) / 3, F.lit(0.0))
     out = panel.withColumns(cols)
     out = lead_label(out, lead=lead, value=value, align="calendar", keys=keys)

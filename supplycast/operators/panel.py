@@ -21,10 +21,10 @@ _LETTER = {"opening": "A", "received": "B", "adjusted": "C", "dispensed": "D", "
            "days_out": "F"}
 
 
-def panel_measures(ingested: DataFrame, per_unit: bool = False) -> DataFrame:
-    """Per facility, product and month: A-F, both reported averages and whether D is present.
+def panel_measures(ingested: DataFrame) -> DataFrame:
+    """Per facility, reporting unit, product and month: A-F, both reported averages and whether D is present.
 
-    ``per_unit`` keeps the reporting units of a facility apart, each with its own columns.
+    A facility can have several reporting units; each keeps its own ledger and facility columns.
     """
     measure = classify_measure("element")
     kind = (F.when(F.col("element").contains("- 3 Months"), F.lit("avg3"))
@@ -36,8 +36,7 @@ def panel_measures(ingested: DataFrame, per_unit: bool = False) -> DataFrame:
             for k in ["A", "B", "C", "D", "E", "F", "avg3", "avg6"]]
     present = F.max((F.col("_kind") == "D").cast("int")).alias("has_D")
     facility = [F.max(c).alias(c) for c in FACILITY_COLUMNS]
-    keys = PANEL_KEYS + ["org_unit"] if per_unit else PANEL_KEYS
-    return rows.groupBy(*keys).agg(*aggs, present, *facility)
+    return rows.groupBy(*PANEL_KEYS, "org_unit").agg(*aggs, present, *facility)
 
 
 def false_zero() -> Column:
@@ -73,15 +72,15 @@ def mask_quantity(measures: DataFrame, masks: tuple[str, ...] = tuple(MASKS)) ->
 def drop_and_fill(masked: DataFrame) -> DataFrame:
     """Rows with a quantity, other null numbers as 0, and one row per facility, product and month.
 
-    Where several reporting units of a facility have a quantity, their quantities and reported
-    averages are summed. The facility columns all come from the least unit.
+    Where several reporting units of a facility have a quantity, the row of the least unit stays
+    as it is: quantities, averages and facility columns all come from that unit.
     """
     rows = masked.filter(F.col("quantity").isNotNull()) \
         .withColumnsRenamed({"avg3": "avg_3months", "avg6": "avg_6months"}) \
         .fillna(0.0, subset=["latitude", "longitude", "avg_3months", "avg_6months"])
-    sums = [F.sum(c).alias(c) for c in ("quantity", "avg_3months", "avg_6months")]
-    return (rows.groupBy(*PANEL_KEYS).agg(F.min_by(F.struct(*FACILITY_COLUMNS), "org_unit").alias("facility"), *sums)
-            .select("*", "facility.*").select(*PANEL_COLUMNS))
+    own = F.struct(*FACILITY_COLUMNS, "quantity", "avg_3months", "avg_6months")
+    return (rows.groupBy(*PANEL_KEYS).agg(F.min_by(own, "org_unit").alias("unit"))
+            .select(*PANEL_KEYS, "unit.*").select(*PANEL_COLUMNS))
 
 
 def trim_outliers(panel: DataFrame, q: float = 0.95, groups: list[str] = ["product", "fac_type"],
@@ -104,12 +103,16 @@ def trim_outliers(panel: DataFrame, q: float = 0.95, groups: list[str] = ["produ
 
 def missing_rate(masked: DataFrame, n_facilities: DataFrame, n_products: int) -> DataFrame:
     """Per month from the first to the last: expected, present and null rows and the
-    missing percentage 100 * (expected - present + nulls) / expected."""
+    missing percentage 100 * (expected - present + nulls) / expected.
+
+    A row is a facility and product with a dispensed element; it is null if the masks leave
+    none of the facility's reporting units a quantity.
+    """
     months = masked.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     grid = months.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("date"))
-    rows = (masked.filter(F.col("has_D") == 1).groupBy("date")
-                  .agg(F.count(F.lit(1)).alias("present"),
-                       F.count_if(F.col("quantity").isNull()).alias("null_rows")))
+    rows = (masked.filter(F.col("has_D") == 1).groupBy(*PANEL_KEYS).agg(F.count("quantity").alias("_usable"))
+                  .groupBy("date").agg(F.count(F.lit(1)).alias("present"),
+                                       F.count_if(F.col("_usable") == 0).alias("null_rows")))
     expected = n_facilities.select((F.col("n") * n_products).cast("long").alias("expected"),
                                    F.lit(1).alias("_one"))
     out = grid.join(rows, "date", "left").withColumn("_one", F.lit(1)) \

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from supplycast.operators.features import SERIES_KEYS
 
 
-def impute_median(df: DataFrame, cutoff, value: str = "value", min_sample: int = 1,
+def impute_median(df: DataFrame, cutoff, value: str = "value", min_sample: int = 10,
                   keys: list[str] = SERIES_KEYS, date: str = "date") -> DataFrame:
     """Fill nulls dated before ``cutoff`` with the series' median of earlier values.
 
@@ -27,7 +27,7 @@ def impute_median(df: DataFrame, cutoff, value: str = "value", min_sample: int =
               .withColumn("filled", F.col("_fill")).drop("_fill", "_med"))
 
 
-def impute_linear(df: DataFrame, cutoff, value: str = "value", min_sample: int = 1,
+def impute_linear(df: DataFrame, cutoff, value: str = "value", min_sample: int = 10,
                   keys: list[str] = SERIES_KEYS, date: str = "date") -> DataFrame:
     """Linear interpolation by row position between reported values before ``cutoff``.
 

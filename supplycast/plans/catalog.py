@@ -113,9 +113,9 @@ KEYS = {
     "read_budget": ["product", "date"],
     "dedupe_reports": ["period", "org_unit", "org_unit_name", "data_element", "data_name", "value", "year", "month", "stored_at"],
     "parse_period": ["period", "year", "month"],
-    "mask_false_zeros": ["hf_pk", "product", "date"],
-    "mask_unbalanced": ["hf_pk", "product", "date"],
-    "mask_stockouts": ["hf_pk", "product", "date"],
+    "mask_false_zeros": ["hf_pk", "org_unit", "product", "date"],
+    "mask_unbalanced": ["hf_pk", "org_unit", "product", "date"],
+    "mask_stockouts": ["hf_pk", "org_unit", "product", "date"],
     "unpivot_measures": ["hf_pk", "date", "product"],
     "decode_ordinal": ["hf_pk", "product", "date"],
     "resolve_metadata": ["period", "org_unit", "org_unit_name", "data_element", "data_name", "value", "year", "month", "stored_at"],

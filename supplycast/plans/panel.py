@@ -87,12 +87,12 @@ def parse_period(spark: SparkSession, root: str) -> DataFrame:
 
 def _masked_with(spark: SparkSession, root: str, mask: str) -> DataFrame:
     measures = P.panel_measures(ingest_reports(spark, root))
-    return P.mask_quantity(measures, (mask,)).select("hf_pk", "product", "date", "A", "B", "C", "D",
-                                                      "E", "F", "quantity")
+    return P.mask_quantity(measures, (mask,)).select("hf_pk", "org_unit", "product", "date", "A", "B",
+                                                      "C", "D", "E", "F", "quantity")
 
 
 def mask_false_zeros(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger measures A-F per facility, product and month with quantity = D, nulled where
+    """Ledger measures A-F per facility, reporting unit, product and month with quantity = D, nulled where
     A to F sum to zero (a report of all zeros is treated as not filled in)."""
     return _masked_with(spark, root, "false_zeros")
 
@@ -116,9 +116,9 @@ def series_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_and_fill(spark: SparkSession, root: str) -> DataFrame:
-    """The panel before the outlier trim: rows with a masked quantity and both reported
-    averages present; missing coordinates and averages become 0."""
-    return P.drop_and_fill(panel_by_unit(spark, root))
+    """The panel before the outlier trim (a stage): rows with a usable quantity; missing
+    coordinates and averages become 0."""
+    return untrimmed_panel(spark, root)
 
 
 def join_admin_areas(spark: SparkSession, root: str) -> DataFrame:
@@ -150,26 +150,25 @@ def wide_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_masked(spark: SparkSession, root: str) -> DataFrame:
-    """Panel measures with the masked quantity, before dropping and trimming."""
+    """Measures of every reporting unit with the masked quantity, before dropping and trimming."""
     return P.mask_quantity(P.panel_measures(ingest_reports(spark, root)))
 
 
-def panel_by_unit(spark: SparkSession, root: str) -> DataFrame:
-    """The same measures, with the reporting units of a facility kept apart."""
-    return P.mask_quantity(P.panel_measures(ingest_reports(spark, root), per_unit=True))
+def untrimmed_panel(spark: SparkSession, root: str, redo: bool = False) -> DataFrame:
+    """The panel before the trim. The trim reads it several times, so it is written once."""
+    return materialize(spark, "panel_untrimmed", lambda: P.drop_and_fill(panel_masked(spark, root)), source=root, redo=redo)
 
 
 def prepare_panel(spark: SparkSession, root: str, q: float = 0.95, redo: bool = False) -> DataFrame:
     """Monthly consumption panel per master facility and product, outliers trimmed."""
     def build() -> DataFrame:
-        return P.trim_outliers(P.drop_and_fill(panel_by_unit(spark, root)), q)
+        return P.trim_outliers(untrimmed_panel(spark, root, redo), q)
     return materialize(spark, f"panel_q{q}", build, source=root, redo=redo)
 
 
 def trim_outliers_approx(spark: SparkSession, root: str, q: float = 0.95, accuracy: int = 10_000) -> DataFrame:
     """Panel before trimming, trimmed with an approximate quantile per product and type."""
-    untrimmed = P.drop_and_fill(panel_by_unit(spark, root))
-    return P.trim_outliers(untrimmed, q, approx_accuracy=accuracy) \
+    return P.trim_outliers(untrimmed_panel(spark, root), q, approx_accuracy=accuracy) \
         .select("hf_pk", "product", "date", "fac_type", "quantity")
 
 

@@ -50,7 +50,7 @@ def rolling_stat(spark: SparkSession, root: str, k: int = 3, stat: str = "mean")
     return FE.rolling_stat(series_values(spark, root), k=k, stat=stat).select(*KEYS, "value")
 
 
-def lag_features(spark: SparkSession, root: str, k: int = 2, fill="mean") -> DataFrame:
+def lag_features(spark: SparkSession, root: str, k: int = 6, fill="mean") -> DataFrame:
     """Values 1..k rows earlier, missing lags filled with the running mean."""
     out = FE.lag_features(series_values(spark, root), k=k, fill=fill)
     return out.select(*KEYS, *[f"lag_{j}" for j in range(1, k + 1)])
@@ -94,16 +94,18 @@ def fill_gaps(spark: SparkSession, root: str, to_end: bool = False) -> DataFrame
     return TS.fill_gaps(ledger, value="dispensed", to_end=to_end)
 
 
-def impute_median(spark: SparkSession, root: str, cutoff: str | None = None, min_sample: int = 1) -> DataFrame:
-    """Fill skipped months before a cutoff with the series median."""
+def impute_median(spark: SparkSession, root: str, cutoff: str | None = None, min_sample: int = 10) -> DataFrame:
+    """Fill skipped months before a cutoff with the series median, in series of more than
+    ``min_sample`` reported months before it."""
     grid = fill_gaps(spark, root)
     cutoff = cutoff or default_cutoff(grid)
     return Q.impute_median(grid, cutoff, value="dispensed", min_sample=min_sample) \
         .select(*KEYS, "dispensed", "filled")
 
 
-def impute_linear(spark: SparkSession, root: str, cutoff: str | None = None, min_sample: int = 1) -> DataFrame:
-    """Fill skipped months before a cutoff by linear interpolation."""
+def impute_linear(spark: SparkSession, root: str, cutoff: str | None = None, min_sample: int = 10) -> DataFrame:
+    """Fill skipped months before a cutoff by linear interpolation, in series of more than
+    ``min_sample`` reported months before it."""
     grid = fill_gaps(spark, root)
     cutoff = cutoff or default_cutoff(grid)
     return Q.impute_linear(grid, cutoff, value="dispensed", min_sample=min_sample) \

@@ -72,7 +72,7 @@ ingest_tagged AS (
       AND NOT contains(c.element, 'Comments')
       AND string_split(c.org_unit_name, ' ')[-1] IN ('MCHP', 'CHP', 'CHC', 'Hospital', 'Clinic')
 )
--- @panel: per facility, product and month measures, the masked quantity and the trimmed panel.
+-- @panel: per facility, reporting unit, product and month measures, the masked quantity and the trimmed panel.
 panel_kinds AS (
     SELECT *, CASE WHEN contains(element, '- 3 Months') THEN 'avg3'
                    WHEN contains(element, '- 6 Months') THEN 'avg6'
@@ -84,7 +84,7 @@ panel_kinds AS (
                    WHEN contains(element, 'Days') THEN 'F' END AS kind
     FROM ingested
 ), panel_measures AS (
-    SELECT hf_pk, product, date,
+    SELECT hf_pk, org_unit, product, date,
            avg(value) FILTER (WHERE kind = 'A') AS A, avg(value) FILTER (WHERE kind = 'B') AS B,
            avg(value) FILTER (WHERE kind = 'C') AS C, avg(value) FILTER (WHERE kind = 'D') AS D,
            avg(value) FILTER (WHERE kind = 'E') AS E, avg(value) FILTER (WHERE kind = 'F') AS F,
@@ -93,32 +93,18 @@ panel_kinds AS (
            max(fac_name) AS fac_name, max(fac_type) AS fac_type, max(region) AS region,
            max(district) AS district, max(chiefdom) AS chiefdom, max(latitude) AS latitude,
            max(longitude) AS longitude
-    FROM panel_kinds GROUP BY hf_pk, product, date
+    FROM panel_kinds GROUP BY hf_pk, org_unit, product, date
 ), panel_masked AS (
     SELECT *, CASE WHEN coalesce(A, 0) + coalesce(B, 0) + coalesce(C, 0) + coalesce(D, 0) + coalesce(E, 0) + coalesce(F, 0) != 0
                     AND (coalesce(A + B - E = D, false) OR coalesce(B + C = D + E, false))
                     AND NOT coalesce(F > 0, false)
                THEN D END AS quantity
     FROM panel_measures
-), unit_measures AS (
-    SELECT hf_pk, org_unit, product, date,
-           avg(value) FILTER (WHERE kind = 'A') AS A, avg(value) FILTER (WHERE kind = 'B') AS B,
-           avg(value) FILTER (WHERE kind = 'C') AS C, avg(value) FILTER (WHERE kind = 'D') AS D,
-           avg(value) FILTER (WHERE kind = 'E') AS E, avg(value) FILTER (WHERE kind = 'F') AS F,
-           avg(value) FILTER (WHERE kind = 'avg3') AS avg3, avg(value) FILTER (WHERE kind = 'avg6') AS avg6,
-           max(fac_name) AS fac_name, max(fac_type) AS fac_type, max(region) AS region,
-           max(district) AS district, max(chiefdom) AS chiefdom, max(latitude) AS latitude,
-           max(longitude) AS longitude
-    FROM panel_kinds GROUP BY hf_pk, org_unit, product, date
 ), panel_untrimmed AS (
     SELECT hf_pk, fac_name, fac_type, region, district, chiefdom, coalesce(latitude, 0) AS latitude,
-           coalesce(longitude, 0) AS longitude, product, date, sum(D) OVER units AS quantity,
-           sum(coalesce(avg3, 0)) OVER units AS avg_3months, sum(coalesce(avg6, 0)) OVER units AS avg_6months
-    FROM unit_measures
-    WHERE coalesce(A, 0) + coalesce(B, 0) + coalesce(C, 0) + coalesce(D, 0) + coalesce(E, 0) + coalesce(F, 0) != 0
-      AND (coalesce(A + B - E = D, false) OR coalesce(B + C = D + E, false))
-      AND NOT coalesce(F > 0, false) AND D IS NOT NULL
-    WINDOW units AS (PARTITION BY hf_pk, product, date)
+           coalesce(longitude, 0) AS longitude, product, date, quantity,
+           coalesce(avg3, 0) AS avg_3months, coalesce(avg6, 0) AS avg_6months
+    FROM panel_masked WHERE quantity IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY hf_pk, product, date ORDER BY org_unit) = 1
 ), panel_thresholds AS (
     SELECT product, fac_type, quantile_cont(quantity, 0.95) AS thr

@@ -10,6 +10,6 @@ WITH @ledger, bounds AS (
     FROM grid g, default_cutoff c WHERE g.date < c.cutoff GROUP BY g.org_unit, g.product
 )
 SELECT g.org_unit, g.product, g.date,
-       CASE WHEN g.date < c.cutoff AND g.dispensed IS NULL AND coalesce(s.n, 0) > 1 THEN s.med ELSE g.dispensed END AS dispensed,
-       (g.date < c.cutoff AND g.dispensed IS NULL AND coalesce(s.n, 0) > 1) AS filled
+       CASE WHEN g.date < c.cutoff AND g.dispensed IS NULL AND coalesce(s.n, 0) > 10 THEN s.med ELSE g.dispensed END AS dispensed,
+       (g.date < c.cutoff AND g.dispensed IS NULL AND coalesce(s.n, 0) > 10) AS filled
 FROM grid g CROSS JOIN default_cutoff c LEFT JOIN stats s USING (org_unit, product)

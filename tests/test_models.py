@@ -28,7 +28,7 @@ def test_tree_predictions_average_to_the_forest(spark, planted, tmp_path):
     model = MD.forest(n_trees=7, max_depth=5, min_leaf=5).fit(MD.assemble(planted, feats))
     path = str(tmp_path / "forest")
     model.write().overwrite().save(path)
-    scored = MD.tree_predictions(spark, model, path, planted, feats, floor=None)
+    scored = MD.tree_predictions(spark, model, path, planted, feats, ["hf_pk", "product", "date"], floor=None)
     direct = model.transform(MD.assemble(planted, feats)).select("hf_pk", "product", "date",
                                                                   F.col("prediction").alias("p"))
     joined = scored.join(direct, ["hf_pk", "product", "date"])
@@ -56,6 +56,29 @@ def test_tune_forest_scores_every_setting(spark, small_dir):
     assert all(r.cv_mse >= 0 for r in out)
 
 
+def test_an_interrupted_search_goes_on_where_it_stopped(spark, small_dir, monkeypatch):
+    grid = {"num_trees": [2, 3], "feature_subset": ["sqrt"], "max_depth": [2, 3], "min_rows_leaf": [6], "bootstrap": [False]}
+    fitted, forest = [], MD.forest
+
+    def fail_late(**settings):
+        fitted.append(settings["n_trees"])
+        if len(fitted) == 6:
+            raise RuntimeError("lost")
+        return forest(**settings)
+
+    monkeypatch.setattr(MD, "forest", fail_late)
+    with pytest.raises(RuntimeError):
+        FC.tune_forest(spark, small_dir, folds=2, grid=grid, parallelism=1)
+    assert FC.tune_forest(spark, small_dir, folds=2, grid=grid, parallelism=1).count() == 4
+    assert len(fitted) < 6 + 8  # settings with a score were not fitted again
+
+
+def test_every_setting_of_the_grid_is_another_forest():
+    assert max(FC.TUNE_GRID["max_depth"]) <= MD.MAX_DEPTH
+    settings = MD.random_settings(FC.TUNE_GRID, 100, 35)
+    assert len({tuple(s.values()) for s in settings}) == 100
+
+
 def test_arima_recovers_a_planted_process():
     rng = np.random.default_rng(5)
     y = np.zeros(400)

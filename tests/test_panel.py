@@ -21,14 +21,24 @@ def cells(unit, name, kind, district, dispensed, lat):
     return [(7, unit, name, kind, "R", district, "C", lat, 1.0, DAY, 2, f"Drug - {e}", v) for e, v in values.items()]
 
 
-def test_two_units_of_one_facility_add_up(spark):
+def test_of_two_units_of_one_facility_the_least_stays(spark):
     rows = cells("b", "Alpha Hospital", "Hospital", "East", 90.0, 9.0) + cells("a", "Zeta CHP", "CHP", "West", 10.0, 5.0)
-    masked = P.mask_quantity(P.panel_measures(spark.createDataFrame(rows, CELLS), per_unit=True))
+    masked = P.mask_quantity(P.panel_measures(spark.createDataFrame(rows, CELLS)))
     (row,) = P.drop_and_fill(masked).collect()
-    assert (row.fac_name, row.fac_type, row.district, row.latitude, row.quantity) == ("Zeta CHP", "CHP", "West", 5.0, 100.0)
+    assert (row.fac_name, row.fac_type, row.district, row.latitude, row.quantity) == ("Zeta CHP", "CHP", "West", 5.0, 10.0)
     assert (row.avg_3months, row.avg_6months) == (0.0, 0.0)  # missing averages drop no row
 
 
+def test_a_facility_is_missing_only_if_no_unit_has_a_usable_quantity(spark):
+    stocked_out = [(*r[:-1], 4.0 if "Days" in r[-2] else r[-1]) for r in cells("a", "Zeta CHP", "CHP", "West", 10.0, 5.0)]
+    good = cells("b", "Alpha Hospital", "Hospital", "East", 90.0, 9.0)
+    one = spark.range(1).selectExpr("1L AS n")
+    for rows, nulls in ((stocked_out, 1), (stocked_out + good, 0)):
+        masked = P.mask_quantity(P.panel_measures(spark.createDataFrame(rows, CELLS)))
+        (row,) = P.missing_rate(masked, one, 2).collect()
+        assert (row.expected, row.present, row.null_rows, row.missing_rate) == (2, 1, nulls, 50.0 + 50.0 * nulls)
+
+
 def test_incomplete_period_uses_utc_days_in_any_session(spark):
     reports = spark.sql("SELECT timestamp'2021-03-26 23:30:00 UTC' AS stored_at")
     before = spark.conf.get("spark.sql.session.timeZone")
