@@ -15,7 +15,7 @@ gathered into one task.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplycast.functions.columns import hash_uniform, nan_to_null, normal_from_uniforms
@@ -190,6 +190,59 @@ def decision_weights(allocation: DataFrame, short_weight: float = 1.05,
     return allocation.select("hf_pk", "product", "date", w.alias("weight"))
 
 
+def stock_needed(rows: DataFrame, budgets: DataFrame, service: float = 0.95, draws_col: str = "draws",
+                 keys: list[str] = PROBLEM_KEYS) -> DataFrame:
+    """The least stock of each problem with which the best allocation meets the share ``service``
+    of expected demand, and how much its budget lacks of that.
+
+    ``rows`` have demand draws, with or without a budget. Given the rank total T[k], the best
+    allocation leaves the sum over j > k of T[j] - T[k] unmet, and each unit more saves S - k, so
+    the stock lies on the line between the last rank that leaves too much unmet and the next.
+    """
+    ranks = (rows.select(*keys, F.posexplode(F.array_sort(draws_col)).alias("_k", "_v"))
+                 .groupBy(*keys, (F.col("_k") + 1).alias("_k")).agg(F.sum("_v").alias("_t")))
+    problem = Window.partitionBy(*keys)
+    order = problem.orderBy("_k")
+    total, n = F.sum("_t").over(problem), F.count("*").over(problem)
+    above = F.coalesce(F.sum("_t").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0))
+    steps = (ranks.withColumns({"_total": total, "_n": n, "_unmet": F.greatest(above - (n - F.col("_k")) * F.col("_t"), F.lit(0.0))})
+                  .withColumns({"_before": F.lag("_t", 1, 0.0).over(order), "_left": F.coalesce(F.lag("_unmet").over(order), "_total")}))
+    allowed = F.col("_total") * (1 - service)
+    here = (F.col("_unmet") <= allowed) & (F.col("_left") > allowed)
+    stock = F.col("_before") + (F.col("_left") - allowed) / (F.col("_n") - F.col("_k") + 1)
+    found = steps.groupBy(*keys).agg((F.first("_total") / F.first("_n")).alias("expected_demand"),
+                                     F.coalesce(F.min(F.when(here, stock)), F.lit(0.0)).alias("needed"))
+    return found.join(broadcast_if_small(budgets), keys, "left").select(
+        *keys, "expected_demand", "needed", "budget", F.when(F.col("budget").isNotNull(), F.greatest(F.col("needed") - F.col("budget"), F.lit(0.0))).alias("lacking"))
+
+
+def latest_before(rows: DataFrame, history: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``rows`` with the latest non-null ``value`` that ``history`` has for their keys before their date.
+
+    Both go into one window per series, in date order, so neither side is compared pair by pair.
+    """
+    series = Window.partitionBy(*keys).orderBy("date", "_known").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = rows.withColumn("_known", F.lit(False)).unionByName(history.select(*keys, "date", value, F.lit(True).alias("_known")), allowMissingColumns=True)
+    return both.withColumn(value, F.last(value, ignorenulls=True).over(series)).filter("not _known").drop("_known")
+
+
+def share_by(rows: DataFrame, weight: str, keys: list[str] = PROBLEM_KEYS) -> DataFrame:
+    """``rows`` with the ``allocation`` of their problem's budget in proportion to ``weight``, evenly if all are 0."""
+    problem = Window.partitionBy(*keys)
+    total = F.sum(weight).over(problem)
+    part = F.when(total > 0, F.col(weight) / total).otherwise(1.0 / F.count("*").over(problem))
+    return rows.withColumn("allocation", part * F.col("budget"))
+
+
+def rule_outcome(rows: DataFrame) -> DataFrame:
+    """Per ``rule``, date and product: what was allocated, and the actual demand it left unmet."""
+    known, lack = F.col("target").isNotNull(), F.col("target") - F.col("allocation")
+    zero = F.lit(0.0)
+    return rows.groupBy("rule", *PROBLEM_KEYS, "budget").agg(
+        F.sum("allocation").alias("allocated"), F.count("target").alias("n_scored"), F.coalesce(F.sum("target"), zero).alias("demand"),
+        F.coalesce(F.sum(F.when(known, F.greatest(lack, zero))), zero).alias("unmet"), F.count_if(lack > 1e-6).alias("n_short"))
+
+
 def budget_coverage(forecasts: DataFrame, budget: DataFrame, allocation: DataFrame) -> DataFrame:
     """Per date and product: budget, facilities, forecast total, allocated, unmet, coverage."""
     f = forecasts.dropDuplicates(["date", "product", "hf_pk"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplycast.functions.columns import FACILITY_TYPES, haversine_km, month_start
@@ -73,6 +73,31 @@ def geo_match(points: DataFrame, master: DataFrame, score_threshold: float = 0.9
     return per_point.withColumn("_r", F.row_number().over(best_p)).filter(F.col("_r") == 1).drop("_r")
 
 
+def plain_name(name: Column) -> Column:
+    """A name in lower case, with one space for each run of white space and underscores."""
+    return F.trim(F.regexp_replace(F.lower(name), r"[\s_]+", " "))
+
+
+def propose_links(units: DataFrame, master: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """For each reporting facility without a confirmed link, the free master facility of its
+    district with the nearest name.
+
+    ``edits`` counts the characters to insert, delete or replace; of equally near names the
+    smallest ``hf_pk`` is proposed, and ``n_best`` says how many there are. Facilities are
+    compared within their district only.
+    """
+    confirmed = crosswalk.filter(F.col("confirmed") == "Y")
+    free = master.join(confirmed.select("hf_pk").distinct(), "hf_pk", "left_anti").select(
+        "hf_pk", plain_name(F.col("district")).alias("_place"),
+        plain_name(F.concat_ws(" ", "facility_name", "facility_type")).alias("_master"))
+    open_units = units.join(confirmed.select(F.col("id_dhis2").alias("org_unit_id")).distinct(), "org_unit_id", "left_anti").select(
+        "org_unit_id", plain_name(F.col("parent_name")).alias("_place"), plain_name(F.col("name")).alias("_name"))
+    pairs = open_units.join(free, "_place", "left").select("org_unit_id", "hf_pk", F.levenshtein("_name", "_master").alias("edits"))
+    by_edits = pairs.groupBy("org_unit_id", "edits").agg(F.min("hf_pk").alias("hf_pk"), F.count("hf_pk").alias("n_best"))
+    best = by_edits.groupBy("org_unit_id").agg(F.min_by(F.struct("hf_pk", "edits", "n_best"), F.coalesce("edits", F.lit(0))).alias("_b"))
+    return best.select("org_unit_id", "_b.hf_pk", "_b.edits", "_b.n_best")
+
+
 def split_facility_name(df: DataFrame, name: str = "name", types: list[str] = FACILITY_TYPES) -> DataFrame:
     """fac_name and fac_type: the last single-space word is the type when it is listed."""
     words = F.split(F.col(name), " ", -1)

@@ -6,7 +6,9 @@ use ``grouped_quantiles`` so that no group is gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplycast.operators.stats import grouped_quantiles
@@ -80,6 +82,27 @@ def median_ape(scored: DataFrame, keys: list[str] = ["product"], check_whole: bo
     return _median(ape(scored), keys, "ape", "median_ape")
 
 
+def array_quantile(values: Column, p: float) -> Column:
+    """The ``p`` quantile of an array of numbers, by linear interpolation between order statistics."""
+    ranked, at = F.array_sort(values), (F.size(values) - 1) * p
+    low = F.get(ranked, F.floor(at).cast("int"))
+    return low + (at - F.floor(at)) * (F.get(ranked, F.ceil(at).cast("int")) - low)
+
+
+def forecast_calibration(rows: DataFrame, percents: list[int]) -> DataFrame:
+    """Per product and percent: the share of actual demands at or below that point of the demand
+    distribution behind the plan (normal, at least 0) and of the tree predictions.
+
+    ``rows`` have ``target``, ``mu``, ``sigma`` and ``tree_demand``. A well-calibrated share is near
+    percent / 100.
+    """
+    points = [F.struct(F.lit(p).alias("percent"), F.greatest(F.lit(0.0), F.col("mu") + F.col("sigma") * NormalDist().inv_cdf(p / 100)).alias("plan_q"),
+                       array_quantile(F.col("tree_demand"), p / 100).alias("tree_q")) for p in percents]
+    share = lambda q: F.avg((F.round("target", 6) <= F.round(q, 6)).cast("double"))
+    return (rows.filter("target is not null").select("product", "target", F.inline(F.array(*points)))
+            .groupBy("product", "percent").agg(F.count("*").alias("n"), share("plan_q").alias("plan_share"), share("tree_q").alias("tree_share")))
+
+
 def scaled_mae(scored: DataFrame, keys: list[str] = ["product"]) -> DataFrame:
     """Mean absolute error divided by the mean actual; null when that mean is 0."""
     agg = scored.groupBy(*keys).agg(F.avg(F.abs(F.col("p") - F.col("y"))).alias("_mae"),

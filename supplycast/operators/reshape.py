@@ -6,7 +6,7 @@ per element) is produced only as an output, by a pivot with an explicit value li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplycast.operators.common import broadcast_if_small
@@ -59,6 +59,30 @@ def quarantine(cells: DataFrame) -> DataFrame:
                         F.col("value").alias("highest"), "reason")
 
 
+def set_aside_values(reports: DataFrame, elements: DataFrame, products: list[tuple[int, str]], crosswalk: DataFrame,
+                     facility_types: list[str] = FACILITY_TYPES) -> DataFrame:
+    """Every text typed for the cells that ingest sets aside, with the reason, so that it can be repaired.
+
+    A cell is a facility, period and element. The reason is "period" where the period is no real
+    month, else "conflict" where two different numbers, or a number and another text, were typed.
+    Numbers agree however they are written, and so do all texts that are no number.
+    """
+    linked = confirmed_crosswalk(crosswalk).select(F.col("id_dhis2").alias("org_unit")).distinct()
+    cell = ["org_unit", "period", "element"]
+    names_product = F.exists(F.array(*[F.lit(name) for _, name in products]), lambda name: F.col("element").contains(name))
+    rows = (element_name(reports, elements)
+            .filter(names_product & ~F.col("element").contains("Comments") & last_word("org_unit_name").isin(list(facility_types)))
+            .join(broadcast_if_small(linked), "org_unit", "left_semi"))
+    texts = (rows.groupBy(*cell, "value").agg(F.count("*").alias("n_rows"), F.max("stored_at").alias("last_stored"))
+             .withColumn("number", parse_number("value")))
+    typed = Window.partitionBy(*cell)
+    lowest, highest = F.min("number").over(typed), F.max("number").over(typed)
+    conflict = (lowest != highest) | (highest.isNotNull() & (F.count_if(F.col("number").isNull()).over(typed) > 0))
+    reason = F.when(month_start_from_period("period").isNull(), "period").when(conflict, "conflict")
+    return (texts.withColumn("reason", reason).filter("reason is not null")
+            .select(*cell, "value", "reason", "number", "n_rows", "last_stored"))
+
+
 def join_crosswalk(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Valid, unambiguous cells with the master key, areas and position of every confirmed
     crosswalk row of their facility; facilities without one drop out (an id with two

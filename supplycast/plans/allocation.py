@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from supplycast.operators import allocation as A
 from supplycast.operators.common import broadcast_if_small
 from supplycast.operators import risk_allocation as R
+from supplycast.plans.panel import reported_average
 from supplycast.sources.stages import materialize, stage_path, write_table
 from supplycast.sources.tables import Tables
 
@@ -110,6 +111,29 @@ def budget_coverage(spark: SparkSession, root: str) -> DataFrame:
     return A.budget_coverage(t.tree_forecasts, t.budget(), allocation_table(spark, root))
 
 
+def stock_needed(spark: SparkSession, root: str, service: float = 0.95, n_scenarios: int = 500, seed: int = 10,
+                 sigma_floor: float = 80.0) -> DataFrame:
+    """The stock that each product and month needs to meet a share of demand, and what its budget lacks."""
+    t = Tables(spark, root)
+    rows = A.demand_scenarios(A.demand_distribution(t.tree_forecasts, t.demand_spread, sigma_floor), n_scenarios, seed)
+    return A.stock_needed(rows, A.validated_budget(t.budget()), service)
+
+
+def compare_allocation_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The plan beside two simpler rules: shares by forecast, and by the average that facilities reported last."""
+    t = Tables(spark, root)
+    rows = (A.demand_distribution(t.tree_forecasts, t.demand_spread).select(*A.PROBLEM_KEYS, "hf_pk", "target", "mu")
+            .join(broadcast_if_small(A.validated_budget(t.budget())), A.PROBLEM_KEYS))
+    reported = reported_average(spark, root).filter("value is not null").select(
+        "hf_pk", "product", "date", F.greatest("value", F.lit(0.0)).alias("reported"))
+    latest = A.latest_before(rows, reported, ["hf_pk", "product"], "reported").withColumn("reported", F.coalesce("reported", "mu"))
+    plan = allocation_table(spark, root).select(*A.PROBLEM_KEYS, "hf_pk", "allocation")
+    columns = [*A.PROBLEM_KEYS, "budget", "target", "allocation"]
+    rules = {"plan": rows.join(plan, [*A.PROBLEM_KEYS, "hf_pk"]), "forecast": A.share_by(rows, "mu"), "reported": A.share_by(latest, "reported")}
+    plan, forecast, last = (df.select(F.lit(rule).alias("rule"), *columns) for rule, df in rules.items())
+    return A.rule_outcome(plan.unionByName(forecast).unionByName(last))
+
+
 def allocate_quadratic(spark: SparkSession, root: str, n_scenarios: int = 500, seed: int = 10) -> DataFrame:
     """Allocation minimising the sum of squared shortfalls over the demand scenarios."""
     t = Tables(spark, root)

@@ -5,10 +5,19 @@ Used by the command line (``python -m supplycast``) and the test suite.
 
 from __future__ import annotations
 
-from supplycast.plans import allocation, evaluation, forecasting, ledger, linkage, panel, series
+from supplycast.plans import allocation, evaluation, forecasting, ledger, linkage, panel, series, stock
 from supplycast.streaming import reports as streams
 
 JOBS = {
+    "stockout_days_by_facility": stock.stockout_days_by_facility,
+    "stock_cover": stock.stock_cover,
+    "unexplained_stock": stock.unexplained_stock,
+    "redistribute_stock": stock.redistribute_stock,
+    "stock_needed": allocation.stock_needed,
+    "compare_allocation_rules": allocation.compare_allocation_rules,
+    "propose_links": linkage.propose_links,
+    "quarantined_reports": panel.quarantined_reports,
+    "forecast_calibration": evaluation.forecast_calibration,
     "join_crosswalk": panel.join_crosswalk,
     "ledger_flags": ledger.ledger_flags,
     "series_completeness": panel.series_completeness,
@@ -104,6 +113,15 @@ JOBS = {
 }
 
 KEYS = {
+    "stockout_days_by_facility": ["org_unit", "product", "date"],
+    "stock_cover": ["org_unit", "product"],
+    "unexplained_stock": ["org_unit", "product"],
+    "redistribute_stock": ["product", "from_org_unit", "to_org_unit"],
+    "stock_needed": ["date", "product"],
+    "compare_allocation_rules": ["rule", "date", "product"],
+    "propose_links": ["org_unit_id"],
+    "quarantined_reports": ["org_unit", "period", "element", "value"],
+    "forecast_calibration": ["product", "percent"],
     "join_crosswalk": ["hf_pk", "org_unit", "date", "element"],
     "ledger_flags": ["org_unit", "product", "date"],
     "series_completeness": ["hf_pk", "product"],

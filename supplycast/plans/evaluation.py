@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplycast.operators import metrics as M
+from supplycast.operators.allocation import demand_distribution
 from supplycast.sources.tables import Tables
 
 
@@ -32,6 +33,12 @@ def median_ape(spark: SparkSession, root: str) -> DataFrame:
     return M.median_ape(_scored(spark, root))
 
 
+def forecast_calibration(spark: SparkSession, root: str, percents: tuple[int, ...] = (10, 25, 50, 75, 90)) -> DataFrame:
+    """Whether actual demand falls within the distributions behind the plan as often as it should."""
+    t = Tables(spark, root)
+    return M.forecast_calibration(demand_distribution(t.tree_forecasts, t.demand_spread), list(percents))
+
+
 def scaled_mae(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute error scaled by the product's mean demand."""
     return M.scaled_mae(_scored(spark, root))

@@ -40,6 +40,12 @@ def geo_match(spark: SparkSession, root: str, score_threshold: float = 0.99) ->
     return K.geo_match(K.parse_points(t.org_units), t.master_facilities, score_threshold)
 
 
+def propose_links(spark: SparkSession, root: str) -> DataFrame:
+    """A master facility, by name within the district, for each reporting facility without a confirmed link."""
+    t = Tables(spark, root)
+    return K.propose_links(t.org_units, t.master_facilities, t.facility_crosswalk)
+
+
 def split_facility_name(spark: SparkSession, root: str) -> DataFrame:
     """Base name and facility type of each reporting facility."""
     return K.split_facility_name(Tables(spark, root).org_units).select("org_unit_id", "fac_name", "fac_type")

@@ -66,6 +66,12 @@ def ingest_reports(spark: SparkSession, root: str, redo: bool = False) -> DataFr
     return ingested
 
 
+def quarantined_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The report values that ingest sets aside, as they were typed, with the reason."""
+    t = Tables(spark, root)
+    return R.set_aside_values(t.stock_reports, t.data_elements, product_list(t.medicines), t.facility_crosswalk)
+
+
 def dedupe_reports(spark: SparkSession, root: str) -> DataFrame:
     """Report rows without the export's stray index columns, exact duplicates once.
 
