@@ -21,12 +21,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycast.llm.common import read, stored, text
+from supplycast.llm.common import read, slices, stored, text
 
 LEAST_SIDE = 32
 RARE = 32
@@ -35,6 +34,8 @@ WIDTH, HIDDEN = 16, 32
 BATCH = 4096
 KNOWN = 1 << 17
 COUNTED = 1 << 19
+SLICE_BYTES = 1_000_000  # of text that is held as single words at a time
+SUMS = 16  # tasks that add up learned weights before the driver does
 
 
 class Numbers(dict):
@@ -164,8 +165,8 @@ def count_words(docs: DataFrame) -> DataFrame:
         counts = Counter()
         table = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
         for batch in batches:
-            for body in batch.column(0).to_pylist():
-                counts.update(split_words(body))
+            for body in batch.column(0):
+                counts.update(split_words(body.as_py()))
                 if len(counts) > COUNTED:
                     yield table()
                     counts.clear()
@@ -205,8 +206,20 @@ def vocabulary(counts: DataFrame, known: int = KNOWN) -> Vocabulary:
 def fit(docs: DataFrame, words: Vocabulary) -> np.ndarray:
     """Weights learned from every document, each in one of two rounds.
 
-    An eighth of the texts, chosen by hash, gives all tasks a common start for the rest.
+    An eighth of the texts, chosen by hash, gives all tasks a common start for the rest. A
+    task's weights are one packed row; a few tasks add them up, and the driver adds those sums.
     """
+    schema, names = "weights binary, words long", ["weights", "words"]
+    row = lambda total, seen: pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([seen], pa.int64())], names)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros(len(weights)), 0
+        for batch in batches:
+            for packed, n in zip(*batch.columns):
+                total += np.frombuffer(packed.as_py())
+                seen += n.as_py()
+        yield row(total, seen)
+
     weights = initial_weights(words.side)
     rows = docs.select(text().alias("text"))
     first = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
@@ -216,18 +229,16 @@ def fit(docs: DataFrame, words: Vocabulary) -> np.ndarray:
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             own, scale, seen = start.copy(), np.full_like(start, 1e-4), 0
             for batch in batches:
-                ids, places, _ = layout([split_words(body) for body in batch.column(0).to_pylist()], words)
-                train(own, words.side, scale, ids, places)
-                seen += len(places)
+                for bodies in slices(batch.column(0), SLICE_BYTES):
+                    ids, places, _ = layout([split_words(body) for body in bodies.to_pylist()], words)
+                    train(own, words.side, scale, ids, places)
+                    seen += len(places)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own.astype(float) * seen),
-                                                  pa.array(np.full(len(own), seen, np.int64))], ["i", "value", "words"])
-
-        learned = part.mapInArrow(learn, "i int, value double, words long").groupBy("i").agg((F.sum("value") / F.sum("words")).alias("value"))
-        rows_out = learned.toPandas()
-        if len(rows_out):
-            weights = np.empty_like(start)
-            weights[rows_out["i"]] = rows_out["value"]
+                yield row(own.astype(float) * seen, seen)
+
+        sums = part.mapInArrow(learn, schema).repartition(SUMS).mapInArrow(add, schema).collect()
+        if seen := sum(r.words for r in sums):
+            weights = (sum(np.frombuffer(r.weights) for r in sums) / seen).astype(np.float32)
     return weights
 
 
@@ -242,18 +253,23 @@ def score_documents(docs: DataFrame, known: int = KNOWN) -> DataFrame:
     words = vocabulary(counts, known)
     weights = fit(docs, words)
 
-    def score(bodies: pd.Series) -> pd.DataFrame:
-        texts = [split_words(body) for body in bodies]
+    def scores(bodies: pa.Array) -> pa.Array:
+        texts = [split_words(body) for body in bodies.to_pylist()]
         ids, places, numbers = layout(texts, words)
         lengths = np.array([len(t) for t in texts], np.int64)
         logs = log_probabilities(weights, words.side, ids, places) + words.log_shares[numbers]
         ends = np.cumsum(lengths)
         others = [[t[i] for i in np.flatnonzero(numbers[end - len(t):end] >= len(words.numbers))] for t, end in zip(texts, ends)]
-        return pd.DataFrame({"n_words": lengths, "others": others,
-                             "log_likelihood": np.bincount(np.repeat(np.arange(len(texts)), lengths), logs, len(texts)).astype(float)})
+        sums = np.bincount(np.repeat(np.arange(len(texts)), lengths), logs, len(texts)).astype(float)
+        return pa.StructArray.from_arrays([pa.array(lengths), pa.array(others, pa.list_(pa.binary())), pa.array(sums)],
+                                          ["n_words", "others", "log_likelihood"])
+
+    @F.arrow_udf("n_words long, others array<binary>, log_likelihood double")
+    def score(bodies: pa.Array) -> pa.Array:
+        return pa.chunked_array([scores(part) for part in slices(bodies, SLICE_BYTES)]).combine_chunks()
 
-    scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.pandas_udf(
-        score, "n_words long, others array<binary>, log_likelihood double")(text()).alias("s")).select("row", "doc_id", "s.*"), "scores")
+    scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", score(text()).alias("s"))
+                    .select("row", "doc_id", "s.*"), "scores")
     # the log of a count of one is zero
     rest = (scored.select("row", F.explode("others").alias("word")).join(counts.where("n > 1"), "word")
             .groupBy("row").agg(F.sum(F.log("n")).alias("rest")))
