@@ -60,7 +60,8 @@ def without_copies(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) ->
     ``copies`` gets the texts with a ``doc_id`` that no two rows share. It sorts like the
     document's own id, null last, so rows are told apart also where ids repeat or are missing.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
-    gone = copies(rows.select(key.alias("doc_id"), "text")).select("doc_id._row")
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])  # no helper column can clash with its fields
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole.alias("doc")), "rows")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("missing"), "doc.doc_id", "row")
+    gone = copies(rows.select(key.alias("doc_id"), "doc.text")).select("doc_id.row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

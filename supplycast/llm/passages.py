@@ -1,23 +1,26 @@
-"""Repeated passages across documents, by sparse suffix matching.
+"""Repeated passages across documents, by a sparse suffix array.
 
 Only suffixes at minimiser positions are kept: the places where the hash of a few words is
 the smallest within a window of words. They depend on content alone, so a passage that two
-documents share starts the same suffixes in both. Suffixes that begin alike are brought
-together, and where two documents agree the match is extended word by word to both sides
-until it holds ``length`` words or fails.
+documents share starts the same suffixes in both. The suffixes are sorted by their first words, so
+that those which begin alike are neighbours, and neighbours of different documents are matches.
+Each match is extended to both sides, to every run of ``length`` words around it.
 
-Suffixes are compared through hashes of their words. Equal beginnings are counted before
-they are shuffled, so a passage that a third of all documents hold costs one row per task.
+Words are compared through hashes, runs through two independent ones (128 bits). Suffixes that
+begin alike are further sorted by document, so a passage that a third of all documents hold is
+spread over many tasks. Of neighbours, each task returns one row per beginning.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplycast.llm.common import read, stored, text
@@ -25,8 +28,7 @@ from supplycast.llm.common import read, stored, text
 LENGTH = 50
 WINDOW = 32
 GRAM = 8
-BASE = np.uint64(0x9E3779B97F4A7C15)
-INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BASE, OTHER = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 class WordHashes(dict):
@@ -40,17 +42,20 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def prefix_sums(body: str) -> np.ndarray:
-    """Sums from which the hash of any run of words follows in one step."""
+def word_hashes(body: str) -> np.ndarray:
     words = body.encode().split()
-    hashes = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
-    powers = np.cumprod(np.full(len(words), BASE, np.uint64)) if words else hashes
+    return np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+
+
+def prefix_sums(hashes: np.ndarray, base: int = BASE) -> np.ndarray:
+    """Sums from which the hash of any run of words follows in one step."""
+    powers = np.cumprod(np.full(len(hashes), base, np.uint64)) if len(hashes) else hashes
     return np.r_[np.uint64(0), np.cumsum(hashes * powers, dtype=np.uint64)]
 
 
-def run_hashes(sums: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+def run_hashes(sums: np.ndarray, start: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """Hash of the ``length`` words from each ``start``, the same wherever they stand."""
-    unshift = np.cumprod(np.full(len(sums), INVERSE, np.uint64))
+    unshift = np.cumprod(np.full(len(sums), pow(base, -1, 1 << 64), np.uint64))
     mixed = (sums[start + length] - sums[start]) * unshift[start]
     return mixed ^ (mixed >> np.uint64(31))
 
@@ -60,11 +65,37 @@ def anchors(sums: np.ndarray, reach: int) -> np.ndarray:
     n = len(sums) - 1
     if n < WINDOW + GRAM - 1:
         return np.zeros(0, np.int64)
-    grams = run_hashes(sums, np.arange(n - GRAM + 1), GRAM) * BASE
+    grams = run_hashes(sums, np.arange(n - GRAM + 1), GRAM) * np.uint64(BASE)
     at = np.unique(np.lib.stride_tricks.sliding_window_view(grams, WINDOW).argmin(1) + np.arange(len(grams) - WINDOW + 1))
     return at[at + reach <= n]
 
 
+def shared_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare neighbours in a task's part of the sorted suffixes (``key``, ``tag``).
+
+    Returns a row for each pair of neighbours that begin alike in different documents, once per
+    beginning, and the part's first and last suffix, whose other neighbours lie in other parts.
+    """
+    def table(keys, low, high) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.asarray(x, np.int64)) for x in (keys, low, high)], ["key", "low", "high"])
+
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        key, tag = (c.to_numpy() for c in batch.columns)
+        if last is None:
+            yield table(key[:1], tag[:1], tag[:1])
+        else:
+            key, tag = np.r_[last[0], key], np.r_[last[1], tag]
+        pair = np.flatnonzero((key[1:] == key[:-1]) & (tag[1:] != tag[:-1]))
+        pair = pair[np.r_[True, np.diff(key[pair]) != 0][:len(pair)]]
+        yield table(key[pair], np.minimum(tag[pair], tag[pair + 1]), np.maximum(tag[pair], tag[pair + 1]))
+        last = key[-1], tag[-1]
+    if last:
+        yield table([last[0]], [last[1]], [last[1]])
+
+
 def _merge(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Spans covered by runs of ``length`` words from each start."""
     starts = np.unique(starts)
@@ -75,7 +106,8 @@ def _merge(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``start`` and ``first_doc_id`` of runs of ``length`` words that several documents hold.
 
-    Overlapping runs together cover each repeated passage to its last word.
+    ``doc_id`` can be of any type that sorts. Overlapping runs together cover each repeated
+    passage to its last word.
     """
     reach = length - WINDOW + 1
     if reach < GRAM:
@@ -85,27 +117,30 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     @F.pandas_udf("array<struct<key: long, at: int>>")
     def suffixes(bodies: pd.Series) -> pd.Series:
         def of(body):
-            sums = prefix_sums(body)
+            sums = prefix_sums(word_hashes(body))
             at = anchors(sums, reach)
             return [(k, p) for k, p in zip(run_hashes(sums, at, reach).view(np.int64).tolist(), at.tolist())]
         return bodies.map(of)
 
-    @F.pandas_udf("array<struct<run: long, start: int>>")
+    @F.pandas_udf("array<struct<run: long, check: long, start: int>>")
     def extended(bodies: pd.Series, ats: pd.Series) -> pd.Series:
         def of(body, at):
-            sums, at = prefix_sums(body), np.unique(np.asarray(at, np.int64))
+            hashes, at = word_hashes(body), np.unique(np.asarray(at, np.int64))
             start = np.unique((at[:, None] - np.arange(WINDOW)).ravel())
-            start = start[(start >= 0) & (start + length < len(sums))]
-            return list(zip(run_hashes(sums, start, length).view(np.int64).tolist(), start.tolist()))
+            start = start[(start >= 0) & (start + length <= len(hashes))]
+            runs, checks = (run_hashes(prefix_sums(hashes, base), start, length, base).view(np.int64).tolist() for base in (BASE, OTHER))
+            return list(zip(runs, checks, start.tolist()))
         return pd.Series([of(b, a) for b, a in zip(bodies, ats)])
 
-    found = rows.select("doc_id", F.inline(suffixes("text")))
-    shared = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    matched = found.join(stored(shared.select("key"), "suffixes"), "key").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    found = stored(rows.select("doc_id", F.inline(suffixes("text"))), "suffixes")
+    order = found.select("key", F.xxhash64("doc_id").alias("tag"), "at").repartitionByRange("key", "tag", "at").sortWithinPartitions("key", "tag")
+    shared = (order.select("key", "tag").mapInArrow(shared_beginnings, "key long, low long, high long")
+              .groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
+    matched = found.join(stored(shared.select("key"), "beginnings"), "key").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
     runs = stored(rows.join(matched, "doc_id").select("doc_id", F.inline(extended("text", "at"))), "runs")
-    first = stored(runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high"))
-                   .where("first_doc_id < high").select("run", "first_doc_id"), "runs")
-    return runs.join(first, "run").select("doc_id", "start", "first_doc_id")
+    first = stored(runs.groupBy("run", "check").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high"))
+                   .where("first_doc_id < high").select("run", "check", "first_doc_id"), "runs")
+    return runs.join(first, ["run", "check"]).select("doc_id", "start", "first_doc_id")
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -143,16 +178,24 @@ def cut_words(body: str, starts: np.ndarray, length: int = LENGTH) -> str:
     return b"".join([*kept, raw[last:]]).decode()
 
 
+def _identity() -> Column:
+    """Tells rows apart also where ids repeat or are missing, and sorts like the id, null last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64(text()).alias("text"))
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with each repeated passage left only in the document with the smallest id.
 
-    All documents stay and all columns but ``text`` and ``n_chars`` are unchanged.
+    All rows stay, and all columns but ``text`` and ``n_chars`` are unchanged. Rows with one id but
+    different texts are documents of their own, as are rows without an id, which come last; rows
+    equal in both count as one document and stay alike. Null and empty texts have no passages.
     """
-    later = (repeated_runs(docs, length).where("doc_id > first_doc_id")
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("start").alias("_starts")))
+    runs = repeated_runs(docs.select(_identity().alias("doc_id"), "text"), length)
+    later = runs.where("doc_id > first_doc_id").groupBy(F.col("doc_id").alias("key")).agg(F.collect_list("start").alias("starts"))
     cut = F.pandas_udf(lambda bodies, starts: pd.Series([cut_words(b, s, length) for b, s in zip(bodies, starts)]), "string")
-    out = docs.join(later, docs["doc_id"] == later["_id"], "left").withColumn(
-        "text", F.when(F.col("_starts").isNull(), F.col("text")).otherwise(cut(text(), F.coalesce("_starts", F.array().cast("array<int>")))))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_starts").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(docs.columns)
+    rows = docs.select(_identity().alias("own"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    joined = rows.join(later, F.col("own").eqNullSafe(F.col("key")), "left")
+    body = F.when(F.col("starts").isNull(), F.col("doc.text")).otherwise(cut(text("doc.text"), F.coalesce("starts", F.array().cast("array<int>"))))
+    out = joined.select("doc", "starts", body.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("starts").isNull(), F.col("doc.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None}
+    return out.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

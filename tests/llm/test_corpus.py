@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -113,6 +114,32 @@ def test_repeated_passages_cover_every_shared_run(docs, rows):
     assert passages.cut_repeats(docs).columns == docs.columns
 
 
+def test_repeats_are_cut_row_by_row(spark):
+    """Made-up rows: two texts under one id, rows without an id, and columns named like helpers."""
+    shared, own = prose(41, 60), [prose(50 + i, 70) for i in range(5)]
+    corpus = [(1, f"{own[0]} {shared}"), (2, f"{shared} {own[1]}"), (2, "short"), (None, f"{own[2]} {shared} {own[3]}"), (None, None), (2, own[4])]
+    rows = [(i, t, 55 + k, k, "s", 0) for k, (i, t) in enumerate(corpus)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, _row long, row int, doc string, n_chars int")
+    want = [corpus[0][1], own[1], "short", f"{own[2]} {own[3]}", None, own[4]]
+    assert [r.text for r in passages.cut_repeats(frame).orderBy("row").collect()] == want
+    for drop in (passages.cut_repeats, exact_dedup.drop_copies, simhash.drop_near_copies):
+        kept = drop(frame)
+        assert kept.columns == frame.columns and [(r._row, r.doc) for r in kept.orderBy("row").collect()] == [(55 + k, "s") for k in range(6)]
+        assert drop(frame.limit(0)).count() == 0
+
+
+def test_neighbours_are_compared_across_parts():
+    suffixes = [(1, 5), (2, 5), (2, 5), (2, 7), (2, 8), (3, 1), (3, 1), (4, 2), (4, 3)]
+    for cut in range(len(suffixes) + 1):
+        low, high = {}, {}
+        for part in (suffixes[:cut], suffixes[cut:]):
+            batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part[i:i + 2])], ["key", "tag"]) for i in range(0, len(part), 2)]
+            for found in passages.shared_beginnings(iter(batches)):
+                for key, a, b in zip(*(c.to_pylist() for c in found.columns)):
+                    low[key], high[key] = min(a, low.get(key, a)), max(b, high.get(key, b))
+        assert {k for k in low if low[k] < high[k]} == {2, 4}
+
+
 def test_nearest_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     vectors = np.floor(rng.normal(0, 9, (400, 37)))
