@@ -1,13 +1,14 @@
 """Web archives (WARC 1.1) written and read as tables of payload chunks.
 
-A payload is cut into chunks, and every chunk becomes a record of its own: the first holds
-the response, the rest are its continuation records with their segment numbers. Neither
-writing nor reading joins the chunks of a payload. The reader carries the digest and the
-size of the current payload from chunk to chunk.
+A payload is cut into chunks, one row and one record each: the first record holds the
+response, the rest are its continuation records with their segment numbers. Chunks are cut and
+read one after the other; no row or task ever holds all chunks of a payload. The reader carries
+the digest and the size of the current payload from chunk to chunk.
 
 Spark's text source writes and reads the files, so archives can lie on any storage that
 Spark reaches, and a failed task leaves nothing behind. The reader splits files at the line
-that opens each record; the writer never lets that line appear inside a chunk.
+that opens each record. The writer never lets that line appear inside a chunk; where other
+writers do, the reader goes by the record's length and puts the parts together again.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from supplycast.session import shared_dir
 OPENING = "WARC/1.1\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CHUNK = 1 << 17
-RECORD = "record_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string"
+SEGMENT = "id string, url string, bytes long, digest string, refers string, segment int, chunk binary"
+CHUNKS = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()), ("chunk", pa.int32()),
+                    ("data", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("final", pa.bool_())])
+BATCH_BYTES = 4_000_000
 
 
 def base32(hexadecimal: Column) -> Column:
@@ -36,14 +40,39 @@ def base32(hexadecimal: Column) -> Column:
     return F.translate(F.concat(*quads), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def chunks(payload: Column, size: int) -> Column:
-    """The payload's bytes in chunks of at most ``size`` that never hold the opening line."""
-    parts = F.split(payload, r"WARC/1\.1\r\n", -1)
-    whole = F.transform(parts, lambda p, i: F.concat(F.when(i > 0, "/1.1\r\n").otherwise(""), p,
-                                                     F.when(i < F.size(parts) - 1, "WARC").otherwise("")).cast("binary"))
-    return F.flatten(F.transform(whole, lambda p: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.ceil(F.octet_length(p) / size).cast("int") - 1, F.lit(0))),
-        lambda i: F.substring(p, i * size + 1, F.lit(size)))))
+def cut_payload(payload: bytes, size: int) -> Iterator[bytes]:
+    """The payload's bytes in chunks of at most ``size`` (8 or more) in which no record seems to open."""
+    opening, start = OPENING.encode(), 0
+    while True:
+        end = min(start + size, len(payload))
+        # a record ends with a line break, so the opening line must not stand before the chunk's end without its own
+        hit = payload.find(opening, start, end)
+        if hit >= 0:
+            end = hit + 4
+        elif payload.endswith(opening[:-2], start, end):
+            end -= 4
+        yield payload[start:end]
+        start = end
+        if start >= len(payload):
+            return
+
+
+def _segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A row for each chunk of each payload, in batches of bounded size."""
+    names = [field.split()[0] for field in SEGMENT.split(", ")]
+    types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int32(), pa.binary()]
+    rows, held = [], 0
+    table = lambda: pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)], names)
+    for batch in batches:
+        for *fields, payload in zip(*batch.columns):
+            fields = [x.as_py() for x in fields]
+            for segment, chunk in enumerate(cut_payload(payload.as_py(), size)):
+                rows.append((*fields, segment, chunk))
+                held += len(chunk) + 200
+                if held > BATCH_BYTES:
+                    yield table()
+                    rows, held = [], 0
+    yield table()
 
 
 def write_archive(pages: DataFrame, path: str, least: int = 0, chunk: int = CHUNK) -> None:
@@ -60,7 +89,7 @@ def write_archive(pages: DataFrame, path: str, least: int = 0, chunk: int = CHUN
     revisit = ~F.col("record_id").eqNullSafe(F.col("kept")) & (F.col("bytes") >= least)
     marked = rows.select("*", size, digest).join(groups, ["digest", "bytes"]).select(
         F.coalesce(F.col("record_id").cast("string"), F.lit("")).alias("id"), "url", "bytes", base32(F.col("digest")).alias("digest"),
-        F.when(revisit, F.col("kept").cast("string")).alias("refers"), F.when(~revisit, F.col("payload")).otherwise("").alias("payload"))
+        F.when(revisit, F.col("kept").cast("string")).alias("refers"), F.when(~revisit, F.col("payload")).otherwise("").cast("binary").alias("payload"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     first = F.col("segment") == 0
     block = F.concat(F.when(first, HTTP).otherwise(""), F.col("chunk").cast("string"))
@@ -75,53 +104,90 @@ def write_archive(pages: DataFrame, path: str, least: int = 0, chunk: int = CHUN
             F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"),
             line("WARC-Refers-To", F.concat(F.lit("<urn:record:"), "refers", F.lit(">"))))).otherwise(""),
         F.lit("Content-Type: application/http; msgtype=response\r\n"), line("Content-Length", F.octet_length("block")))
-    records = marked.select("*", F.posexplode(chunks(F.col("payload"), chunk)).alias("segment", "chunk")).withColumn("block", block)
+    records = marked.mapInArrow(lambda batches: _segments(batches, chunk), SEGMENT).withColumn("block", block)
     (records.select(F.concat(F.lit(OPENING), head, F.lit("\r\n"), "block", F.lit("\r\n")).alias("value"))
      .write.option("lineSep", "\r\n").option("compression", "gzip").text(path))
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records of a stream of chunks; the digest is carried from chunk to chunk."""
-    done, now, digest, size = [], None, None, 0
-
-    def close() -> None:
-        if now is not None:
-            name = lambda key: (now.get(key) or "").removeprefix("<urn:record:").removesuffix(">") or None
-            revisit = now["WARC-Type"] == "revisit"
-            done.append((name("WARC-Record-ID"), now["WARC-Target-URI"], int(now["Payload-Length"]) if revisit else size,
-                         now["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else base64.b32encode(digest.digest()).decode(),
-                         now["WARC-Type"], name("WARC-Refers-To")))
-
-    columns = [f.split()[0] for f in RECORD.split(", ")]
-    table = lambda: pa.RecordBatch.from_arrays(
-        [pa.array([r[i] for r in done], pa.int64() if c == "payload_bytes" else pa.string()) for i, c in enumerate(columns)], columns)
+class Payload:
+    """The payload being read: its record's fields, digest and size so far, and the chunk not yet returned."""
+
+    def __init__(self, fields: dict[str, str]):
+        self.fields, self.digest, self.size, self.chunks, self.waiting = fields, hashlib.sha1(), 0, 0, None
+        self.header = b"" if fields.get("Content-Type", "").startswith("application/http") else None  # until its blank line
+
+    def add(self, data: bytes) -> None:
+        if self.header is not None:
+            self.header += data
+            _, end, data = self.header.partition(b"\r\n\r\n")
+            if not end:
+                return
+            self.header = None
+        self.digest.update(data)
+        self.size += len(data)
+        self.waiting = data if self.waiting is None else self.waiting + data
+
+    def row(self, final: bool, data: bool) -> tuple:
+        """The waiting chunk with the size and digest up to its end; a revisit's are those it names."""
+        name = lambda key: self.fields.get(key, "").removeprefix("<urn:record:").removeprefix("<").removesuffix(">") or None
+        size, digest, kind = self.size, base64.b32encode(self.digest.digest()).decode(), self.fields.get("WARC-Type")
+        if kind == "revisit":
+            length = self.fields.get("Payload-Length")
+            size, digest = length and int(length), self.fields.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None
+        chunk, self.waiting, self.chunks = self.waiting or b"", None, self.chunks + 1
+        return (name("WARC-Record-ID"), kind, self.fields.get("WARC-Target-URI"), name("WARC-Refers-To"), self.chunks - 1,
+                chunk if data else None, size, digest, final)
+
+
+def _read(batches: Iterator[pa.RecordBatch], data: bool) -> Iterator[pa.RecordBatch]:
+    """Chunk rows of a stream of records; ``left`` bytes of the current record are still to come."""
+    rows, held, now, left = [], 0, None, 0
+    table = lambda: pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(CHUNKS)], schema=CHUNKS)
     for batch in batches:
         for value in batch.column(0):
-            head, _, block = value.as_py().partition(b"\r\n\r\n")
-            if not head:
-                continue
-            fields = dict(line.partition(": ")[::2] for line in head.decode().split("\r\n"))
-            block = block[:int(fields["Content-Length"])]
-            if fields["WARC-Type"] != "continuation":
-                close()
-                now, digest, size = fields, hashlib.sha1(), 0
-                block = block.partition(b"\r\n\r\n")[2]
-            digest.update(block)
-            size += len(block)
-        yield table()
-        done.clear()
-    close()
+            value = value.as_py()
+            if left > 0:  # the opening line stood inside the record
+                block = OPENING.encode() + value
+            else:
+                head, _, block = value.partition(b"\r\n\r\n")
+                if not head.strip():
+                    continue
+                fields = dict(line.partition(": ")[::2] for line in head.decode(errors="replace").split("\r\n"))
+                left, more = int(fields.get("Content-Length", 0)), fields.get("WARC-Type") == "continuation" and now is not None
+                if now is not None and (not more or now.waiting is not None):
+                    rows.append(now.row(not more, data))
+                if not more:
+                    now = Payload(fields)
+            block = block[:left]
+            left -= len(block)
+            now.add(block)
+            held += len(block) + 200
+            if held > BATCH_BYTES:
+                yield table()
+                rows, held = [], 0
+    if now is not None:
+        rows.append(now.row(True, data))
     yield table()
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives that ``write_archive`` wrote to ``path``.
+def read_chunks(spark: SparkSession, path: str, data: bool = True) -> DataFrame:
+    """The payloads of all records of the archives in ``path``, one row a chunk.
 
-    Sizes and digests of responses are taken from the payloads, those of revisits from
-    their headers.
+    ``record_id`` and ``chunk`` (from 0) name a chunk, ``data`` has its bytes (null if not asked
+    for). ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32) cover the payload up to the
+    chunk's end, so those of the ``final`` chunk are the record's. A revisit has no payload and gives
+    the size and digest of the one it names, null where it states none. Records of any type are
+    read; fields that a record lacks are null. Files are taken to be gzipped, so that one task reads each.
     """
     lines = spark.read.schema("value string").option("lineSep", OPENING).text(path)
-    return lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(_records, RECORD)
+    schema = ("record_id string, record_type string, url string, refers_to string, chunk int, data binary, payload_bytes long, "
+              "payload_digest string, final boolean")
+    return lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(lambda batches: _read(batches, data), schema)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of the archives in ``path``, with the size and digest of its payload."""
+    return read_chunks(spark, path, data=False).where("final").select("record_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

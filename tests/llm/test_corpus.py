@@ -156,13 +156,35 @@ def test_nearest_vectors_equal_all_pairs(spark):
 
 def test_archives_round_trip_with_small_chunks(spark):
     body = "before WARC/1.1\r\nWARC-Type: response\r\n\r\n é after " * 9
-    pages = [(1, "u", body), (2, "u\r\nx", body), (3, None, None), (4, "v", ""), (5, "w", "single"), (5, "w", "single")]
+    pages = [(1, "u", body), (2, "u\r\nx", body), (3, None, None), (4, "v", ""), (5, "w", "single"), (5, "w", "single"), (6, "w", "ends in WARC/1.1"),
+             (7, "w", "WARC/1.1")]
     path = f"{shared_dir(spark)}/test-archive-{random.random()}"
     warc.write_archive(spark.createDataFrame(pages, "record_id long, url string, payload string"), path, chunk=11)
     got = sorted((r.record_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.read_archive(spark, path).collect())
     digest = lambda t: (len(t.encode()), base64.b32encode(hashlib.sha1(t.encode()).digest()).decode())
     assert got == [("1", *digest(body), "revisit", "2"), ("2", *digest(body), "response", None), ("3", *digest(""), "revisit", "4"),
-                   ("4", *digest(""), "response", None), *[("5", *digest("single"), "response", None)] * 2]
+                   ("4", *digest(""), "response", None), *[("5", *digest("single"), "response", None)] * 2,
+                   ("6", *digest("ends in WARC/1.1"), "response", None), ("7", *digest("WARC/1.1"), "response", None)]
+    chunks = warc.read_chunks(spark, path).where("record_id = 2").orderBy("chunk").collect()
+    assert b"".join(bytes(r.data) for r in chunks).decode() == body and max(len(r.data) for r in chunks) <= 11
+    assert [r.chunk for r in chunks] == list(range(len(chunks))) and [r.final for r in chunks] == [False] * (len(chunks) - 1) + [True]
+    assert [r.payload_digest for r in chunks][:2] == [digest(body[:n])[1] for n in (11, 11 + len(chunks[1].data))]
+    empty = f"{path}-empty"
+    warc.write_archive(spark.createDataFrame([], "record_id long, url string, payload string"), empty)
+    assert warc.read_archive(spark, empty).count() == 0
+
+
+def test_records_of_other_writers_are_read(spark, tmp_path):
+    """A made-up archive: no target URI, a revisit without its payload's size, and an opening line inside a record."""
+    record = lambda kind, body, *more: "\r\n".join(["WARC/1.1", f"WARC-Type: {kind}", *more, f"Content-Length: {len(body)}", "", body, "", ""])
+    page = "HTTP/1.1 200 OK\r\nServer: x\r\n\r\nsee WARC/1.1\r\nWARC-Type: inside\r\n\r\nmore"
+    text = (record("warcinfo", "software: x", "WARC-Record-ID: <urn:uuid:1>") + record("response", page, "WARC-Record-ID: <urn:uuid:2>", "Content-Type: application/http")
+            + record("revisit", "", "WARC-Record-ID: <urn:uuid:3>", "WARC-Refers-To: <urn:uuid:2>"))
+    (tmp_path / "other.warc").write_bytes(text.encode())
+    info, response, revisit = warc.read_chunks(spark, str(tmp_path)).collect()
+    assert (info.record_id, info.url, bytes(info.data)) == ("urn:uuid:1", None, b"software: x")
+    assert bytes(response.data).decode() == page.partition("\r\n\r\n")[2] and response.payload_bytes == len(response.data)
+    assert (revisit.record_type, revisit.refers_to, revisit.payload_bytes, revisit.payload_digest) == ("revisit", "urn:uuid:2", None, None)
 
 
 @pytest.mark.parametrize("score,label,least", [(quality.score_quality, "quality", 0.95), (toxicity.score_toxicity, "toxic", 0.85)])
