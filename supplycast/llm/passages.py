@@ -2,23 +2,20 @@
 
 Only suffixes at minimiser positions are kept: the places where the hash of a few words is
 the smallest within a window of words. They depend on content alone, so a passage that two
-documents share starts the same suffixes in both. The suffixes are sorted by their first words, so
-that those which begin alike are neighbours, and neighbours of different documents are matches.
-Each match is extended to both sides, to every run of ``length`` words around it.
+documents share starts the same suffixes in both. Suffixes of different documents that begin alike
+are matches. Each match is extended to both sides, to every run of ``length`` words around it.
 
-Words are compared through hashes, runs through two independent ones (128 bits). Suffixes that
-begin alike are further sorted by document, so a passage that a third of all documents hold is
-spread over many tasks. Of neighbours, each task returns one row per beginning.
+Words are compared through hashes, runs through two independent ones (96 bits). Equal beginnings
+are counted before they are shuffled, so a passage that a third of all documents hold costs one row
+per task.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,32 +67,6 @@ def anchors(sums: np.ndarray, reach: int) -> np.ndarray:
     return at[at + reach <= n]
 
 
-def shared_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare neighbours in a task's part of the sorted suffixes (``key``, ``tag``).
-
-    Returns a row for each pair of neighbours that begin alike in different documents, once per
-    beginning, and the part's first and last suffix, whose other neighbours lie in other parts.
-    """
-    def table(keys, low, high) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.asarray(x, np.int64)) for x in (keys, low, high)], ["key", "low", "high"])
-
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        key, tag = (c.to_numpy() for c in batch.columns)
-        if last is None:
-            yield table(key[:1], tag[:1], tag[:1])
-        else:
-            key, tag = np.r_[last[0], key], np.r_[last[1], tag]
-        pair = np.flatnonzero((key[1:] == key[:-1]) & (tag[1:] != tag[:-1]))
-        pair = pair[np.r_[True, np.diff(key[pair]) != 0][:len(pair)]]
-        yield table(key[pair], np.minimum(tag[pair], tag[pair + 1]), np.maximum(tag[pair], tag[pair + 1]))
-        last = key[-1], tag[-1]
-    if last:
-        yield table([last[0]], [last[1]], [last[1]])
-
-
 def _merge(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Spans covered by runs of ``length`` words from each start."""
     starts = np.unique(starts)
@@ -122,20 +93,18 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return [(k, p) for k, p in zip(run_hashes(sums, at, reach).view(np.int64).tolist(), at.tolist())]
         return bodies.map(of)
 
-    @F.pandas_udf("array<struct<run: long, check: long, start: int>>")
+    @F.pandas_udf("array<struct<run: long, check: int, start: int>>")
     def extended(bodies: pd.Series, ats: pd.Series) -> pd.Series:
         def of(body, at):
             hashes, at = word_hashes(body), np.unique(np.asarray(at, np.int64))
             start = np.unique((at[:, None] - np.arange(WINDOW)).ravel())
             start = start[(start >= 0) & (start + length <= len(hashes))]
-            runs, checks = (run_hashes(prefix_sums(hashes, base), start, length, base).view(np.int64).tolist() for base in (BASE, OTHER))
-            return list(zip(runs, checks, start.tolist()))
+            runs, checks = (run_hashes(prefix_sums(hashes, base), start, length, base) for base in (BASE, OTHER))
+            return list(zip(runs.view(np.int64).tolist(), checks.astype(np.uint32).view(np.int32).tolist(), start.tolist()))
         return pd.Series([of(b, a) for b, a in zip(bodies, ats)])
 
     found = stored(rows.select("doc_id", F.inline(suffixes("text"))), "suffixes")
-    order = found.select("key", F.xxhash64("doc_id").alias("tag"), "at").repartitionByRange("key", "tag", "at").sortWithinPartitions("key", "tag")
-    shared = (order.select("key", "tag").mapInArrow(shared_beginnings, "key long, low long, high long")
-              .groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
+    shared = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     matched = found.join(stored(shared.select("key"), "beginnings"), "key").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
     runs = stored(rows.join(matched, "doc_id").select("doc_id", F.inline(extended("text", "at"))), "runs")
     first = stored(runs.groupBy("run", "check").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("high"))

@@ -19,6 +19,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ def split_words(body: str) -> list[bytes]:
 def layout(texts: list[list[bytes]], words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word ids of all texts with padding between them, the places of the words, and the words' numbers."""
     lengths = np.array([len(t) for t in texts], np.int64)
-    numbers = np.fromiter((n for t in texts for n in map(words.numbers.__getitem__, t)), np.int32, int(lengths.sum()))
+    numbers = np.fromiter(map(words.numbers.__getitem__, chain.from_iterable(texts)), np.int32, int(lengths.sum()))
     places = np.arange(len(numbers)) + SIDE * (np.repeat(np.arange(len(texts)), lengths) + 1)
     ids = np.full(len(numbers) + SIDE * (len(texts) + 1), words.side ** 2, np.int32)
     ids[places] = words.ids[numbers]
@@ -133,7 +134,7 @@ def log_probabilities(weights: np.ndarray, side: int, ids: np.ndarray, places: n
 
 def train(weights: np.ndarray, side: int, scale: np.ndarray, ids: np.ndarray, places: np.ndarray, rate: float = 0.05) -> None:
     """One pass of Adagrad over the words at ``places``, changing ``weights`` and ``scale`` in place."""
-    w, gradient = views(weights, side), np.zeros_like(weights)
+    w, gradient, change = views(weights, side), np.zeros_like(weights), np.empty_like(weights)
     d = views(gradient, side)
     for i in range(0, len(places), BATCH):
         gradient[:] = 0
@@ -155,8 +156,13 @@ def train(weights: np.ndarray, side: int, scale: np.ndarray, ids: np.ndarray, pl
         start = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
         d["embed"][found[start]] = np.add.reduceat(np.take((back @ w["inner"].T).reshape(-1, WIDTH), order, axis=0), start)
         gradient /= len(at)
-        scale += gradient * gradient
-        weights -= rate * gradient / (np.sqrt(scale) + 1e-6)
+        np.multiply(gradient, gradient, out=change)
+        scale += change
+        np.sqrt(scale, out=change)
+        change += 1e-6
+        np.divide(gradient, change, out=change)
+        change *= rate
+        weights -= change
 
 
 def count_words(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import hashlib
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -128,18 +127,6 @@ def test_repeats_are_cut_row_by_row(spark):
         assert drop(frame.limit(0)).count() == 0
 
 
-def test_neighbours_are_compared_across_parts():
-    suffixes = [(1, 5), (2, 5), (2, 5), (2, 7), (2, 8), (3, 1), (3, 1), (4, 2), (4, 3)]
-    for cut in range(len(suffixes) + 1):
-        low, high = {}, {}
-        for part in (suffixes[:cut], suffixes[cut:]):
-            batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part[i:i + 2])], ["key", "tag"]) for i in range(0, len(part), 2)]
-            for found in passages.shared_beginnings(iter(batches)):
-                for key, a, b in zip(*(c.to_pylist() for c in found.columns)):
-                    low[key], high[key] = min(a, low.get(key, a)), max(b, high.get(key, b))
-        assert {k for k in low if low[k] < high[k]} == {2, 4}
-
-
 def test_nearest_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     vectors = np.floor(rng.normal(0, 9, (400, 37)))
