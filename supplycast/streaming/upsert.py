@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from supplycast.sources.stages import stage_exists
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 class EpochTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], cluster_by: str | None = None):
@@ -99,7 +101,19 @@ class EpochTable:
 
 
 def run_to_end(stream: DataFrame, on_batch, checkpoint: str, output_mode: str = "update") -> None:
-    """Process every available input file, in micro-batches, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Process every available input file, in micro-batches, then stop.
+
+    The state of all keys lies in RocksDB, on the executors' disks and in the checkpoint, so it may
+    outgrow their memory.
+    """
+    conf, before = stream.sparkSession.conf, stream.sparkSession.conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+                       .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)

@@ -1,5 +1,6 @@
 """Streaming jobs: results equal the batch answer, across restarts and late files."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -61,3 +62,27 @@ def test_epoch_table_reads_from_the_newest_snapshot(spark):
     assert current == {1: 1.0, 2: 20.0, 4: 4.0}
     assert {r.k for r in table.read(F.col("k") >= 2).collect()} == {2, 4}
     assert {r.k: r.v for r in table.compact().collect()} == current and table.latest_snapshot() == 1
+
+
+def test_a_cell_that_changes_its_product_and_a_late_hour(spark, tmp_path):
+    """Made-up reports of one cell, whose newer row names another product, stored late in the UTC day."""
+    root, zone = str(tmp_path), spark.conf.get("spark.sql.session.timeZone")
+    spark.createDataFrame([(0, "Alpha ", "", "", ""), (1, "Beta ", "", "", "")], "product_code int, product_name string, abbreviation string, "
+                          "category string, level_of_care string").write.parquet(f"{root}/medicines.parquet")
+    spark.createDataFrame([("e", "x")], "data_element_id string, name string").write.parquet(f"{root}/data_elements.parquet")
+
+    def report(name, value, day):
+        at = dt.datetime(2021, 2, day, 23, 30, tzinfo=dt.timezone.utc)
+        row = [(202101, "u", "U CHP", "e", f"{name} - Quantity Dispensed (D)", value, 2021, 1, at, 0)]
+        spark.createDataFrame(row, "period int, org_unit string, org_unit_name string, data_element string, data_name string, value string, year int, "
+                              "month int, stored_at timestamp, unnamed_0 long").write.mode("append").parquet(f"{root}/stock_reports.parquet")
+
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        report("Alpha", "5", 3)
+        assert [(r["product"], r.total) for r in SR.stream_monthly_dispensed(spark, root).collect()] == [(0, 5.0)]
+        report("Beta", "7", 9)
+        assert [(r["product"], r.total) for r in SR.stream_monthly_dispensed(spark, root).collect()] == [(1, 7.0)]
+        assert SR.stream_late_reports(spark, root).first().max_delay_days == 8
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
