@@ -1,19 +1,20 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are learned, one from what toxic texts say and one from
-ordinary text. Each window of a document is compressed with both; a window that only the
-toxic dictionary shortens speaks for toxicity. How strongly each pair of lengths speaks
-for it is measured on labelled texts that the dictionaries were not learned from.
-
-A window is one word, written forwards and backwards so that a word unknown to a
-dictionary costs twice, after a filler that both dictionaries hold (zstandard stores very
-short input as it is).
+Two zstandard dictionaries are learned: one holds phrases that mark toxic texts, the other
+what ordinary texts say. Each window of a document, eight words long, is compressed with the
+ordinary dictionary alone and with the toxic phrases before it. The bytes that the toxic phrases
+save are the window's gain. How strongly each gain speaks for toxicity is measured on labelled
+texts that the dictionaries were not learned from, and all windows of a text count.
+
+The compressor only reuses stretches of six bytes and more, so that syllables which toxic and
+ordinary words share give no gain.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,97 +22,132 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplycast.llm.common import fold, read, text
+from supplycast.llm.common import fold, read, stored, text
 from supplycast.llm.quality import best_cut, labelled_sample
 
 CUT = 0.7
 DICTIONARY_BYTES = 16_000
-CACHE_WORDS = 400_000
-WORD = re.compile(r"\w+")
+WINDOW, STEP = 8, 4
+PHRASE = 3
+GAINS = 16
+# scripts written without spaces count every character as a word; longer words are cut into pieces
+WORD = re.compile(r"[฀-໿぀-ヿ㐀-鿿]|[^\W_]{1,32}")
 
 
-def window(word: str) -> bytes:
-    return f" {word}{word[::-1]} ".encode()
+def split_words(body: str) -> list[str]:
+    return WORD.findall(body.lower())
+
+
+def windows(words: list[str]) -> Iterator[bytes]:
+    """Stretches of ``WINDOW`` words that overlap by half and cover the whole text."""
+    for i in range(0, max(len(words) - WINDOW + STEP, 1) if words else 0, STEP):
+        yield f" {' '.join(words[i:i + WINDOW])} ".encode()
+
+
+def phrases(words: list[str]) -> set[str]:
+    """Distinct runs of one to ``PHRASE`` words."""
+    return set(words).union(*(map(" ".join, zip(*(words[i:] for i in range(n)))) for n in range(2, PHRASE + 1)))
 
 
 def compressor(content: bytes):
     """Function from bytes to their compressed length with ``content`` as dictionary."""
     params = zstandard.ZstdCompressionParameters.from_level(
-        3, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_dict_id=0, write_checksum=0)
+        3, strategy=zstandard.STRATEGY_LAZY, min_match=6, search_log=5, hash_log=15, chain_log=15, window_log=17,
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=0, write_dict_id=0, write_checksum=0)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=params)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params).compress
     return lambda data: len(compress(data))
 
 
-class Lengths(dict):
-    """Word -> compressed lengths of its window with the ordinary and the toxic dictionary."""
+class Gains:
+    """Counts how many windows of a text gain 0, 1, 2... bytes from the toxic phrases."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        super().__init__()
-        self.filler = ordinary[-24:]
-        self.ordinary, self.toxic = compressor(ordinary), compressor(toxic + ordinary)
-
-    def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        data = self.filler + window(word[:200])
-        self[word] = lengths = (self.ordinary(data), self.toxic(data))
-        return lengths
-
-
-def words(body: str) -> set[str]:
-    return set(WORD.findall(body.lower()))
-
-
-def learn_dictionaries(ordinary: list[str], toxic: list[str]) -> tuple[bytes, bytes]:
-    """Dictionary contents: ordinary text's common words, and words that mark toxic text.
-
-    Copies of a text count once. A word marks toxic text if its share of toxic texts is
-    over 50 times its share of ordinary ones. The strongest words come last, where
+        self.ordinary, self.toxic = ordinary, toxic
+        self.lengths = None
+
+    def __getstate__(self):
+        return {"ordinary": self.ordinary, "toxic": self.toxic, "lengths": None}  # compressors stay in their process
+
+    def __call__(self, body: str) -> np.ndarray:
+        if self.lengths is None:
+            self.lengths = compressor(self.ordinary), compressor(self.toxic + self.ordinary)
+        plain, marked = self.lengths
+        filler = self.ordinary[-40:]  # zstandard stores very short input as it is
+        found = np.zeros(GAINS, np.int64)
+        for window in windows(split_words(body)):
+            data = filler + window
+            found[min(max(plain(data) - marked(data), 0), GAINS - 1)] += 1
+        return found
+
+
+def count_phrases(texts: DataFrame, known: frozenset[str] | None = None) -> DataFrame:
+    """``phrase`` and the number ``n`` of texts that hold it; beside single words only ``known`` ones, if given."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = Counter()
+            for body in batch["text"]:
+                words = split_words(body)
+                counts.update(phrases(words) if known is None else set(words) | (known & phrases(words)))
+            yield pd.DataFrame({"phrase": list(counts.keys()), "n": list(counts.values())})
+
+    return texts.mapInPandas(count, "phrase string, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+
+
+def learn_dictionaries(texts: DataFrame) -> tuple[bytes, bytes]:
+    """Dictionary contents, learned from ``text`` and ``label``: ordinary text's common words, and toxic phrases.
+
+    Copies of a text count once. A phrase marks toxic text if it stands in three toxic texts
+    and one of fifty at least, and its share of toxic texts is over 50 times its share of ordinary ones;
+    longer phrases around a marking one add nothing. The commonest come last, where
     zstandard reaches them most cheaply.
     """
-    a, b = Counter(), Counter()
-    for counts, texts in ((a, set(ordinary)), (b, set(toxic))):
-        for body in texts:
-            counts.update(words(body))
-    n, m = len(set(ordinary)) + 1, len(set(toxic)) + 1
-    odds = {w: np.log((c + 0.5) / m) - np.log((a[w] + 0.5) / n) for w, c in b.items() if c >= max(2, m * 0.005)}
-    marks = sorted((w for w in odds if odds[w] > np.log(50)), key=lambda w: (odds[w], w))
-    common = sorted((w for w in a if odds.get(w, 0) < 1), key=lambda w: (-a[w], w))[:4000][::-1]
-    join = lambda ws: b"".join(map(window, ws))[-DICTIONARY_BYTES:]
-    return join(common) or b" " * 24, join(marks)
-
-
-def evidence(body: str, lengths: Lengths, table: dict) -> float:
-    """Evidence of the two strongest windows of a text."""
-    found = sorted((table.get(lengths[w], 0.0) for w in words(body)), reverse=True)[:2]
-    return float(sum(x for x in found if x > 0))
+    texts = texts.select("text", "label").distinct()
+    sizes = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    n, m = sizes.get(0, 0) + 1, sizes.get(1, 0) + 1
+    toxic = {r.phrase: r.n for r in count_phrases(texts.where("label = 1")).where(F.col("n") >= max(3, m / 50)).collect()}
+    counts = stored(count_phrases(texts.where("label = 0"), frozenset(toxic)), "phrases")
+    known = texts.sparkSession.createDataFrame([(p,) for p in toxic], "phrase string")
+    ordinary = {r.phrase: r.n for r in counts.join(known, "phrase").collect()}
+    odds = {p: np.log((c + 0.5) / m) - np.log((ordinary.get(p, 0) + 0.5) / n) for p, c in toxic.items()}
+    marks = {p for p in odds if odds[p] > np.log(50)}
+
+    def is_new(phrase: str) -> bool:
+        words = phrase.split()
+        parts = (" ".join(words[i:j]) for i in range(len(words)) for j in range(i + 1, len(words) + 1) if j - i < len(words))
+        return marks.isdisjoint(parts)
+
+    common = [r.phrase for r in counts.where(~F.col("phrase").contains(" ")).orderBy(F.desc("n"), "phrase").limit(3000).collect()]
+    join = lambda found: f" {'  '.join(found)} ".encode()[-DICTIONARY_BYTES:]
+    return (join([w for w in common if odds.get(w, 0) < 1][::-1]).rjust(40),
+            join(sorted(filter(is_new, marks), key=lambda p: (toxic[p], p))))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 20_000):
     """Learn from at most ``rows`` labelled documents; returns a column function from text to score."""
-    train = labelled_sample(docs, labels, label, rows).select("text", "label", (fold(F.col("doc_id"), 2) == 0)
-                                                              .alias("first"))
-    sets = {(bool(t), f): [] for t in (0, 1) for f in (True, False)}
-    for r in train.toLocalIterator():
-        sets[bool(r.label), r.first].append(r.text)
-    ordinary, toxic = learn_dictionaries(sets[False, True], sets[True, True])
-    lengths = Lengths(ordinary, toxic)
-    seen = {t: Counter(pair for body in sets[t, False] for pair in {lengths[w] for w in words(body)}) for t in (False, True)}
-    share = lambda t, pair: np.log((seen[t][pair] + 0.5) / (len(sets[t, False]) + 1))
-    table = {pair: float(share(True, pair) - share(False, pair)) for pair in seen[True] | seen[False]
-             if pair[1] < pair[0]}
-    y = np.array([t for t in (False, True) for _ in sets[t, False]], float)
-    z = np.array([evidence(body, lengths, table) for t in (False, True) for body in sets[t, False]])
+    train = stored(labelled_sample(docs, labels, label, rows)
+                   .select("text", "label", (fold(F.col("doc_id"), 4) != 0).alias("first")), "labelled")
+    gains = Gains(*learn_dictionaries(train.where("first")))
+    count = F.pandas_udf(lambda s: s.map(lambda body: gains(body).tolist()), "array<long>")
+    seen = train.where("not first").select("label", count("text").alias("gains")).collect()
+    y, found = np.array([r.label for r in seen], float), np.array([r.gains for r in seen], float).reshape(-1, GAINS)
+    # evidence of a gain: how much more frequent it is in toxic texts; a gain never seen counts as the next lower one
+    toxic, whole = found[y == 1].sum(0), found.sum(0)
+    share = (toxic.sum() + 0.5) / (whole.sum() + 1)
+    with_prior = (toxic + share) / (whole + 1)
+    evidence = np.log(with_prior / (1 - with_prior)) - np.log(share / (1 - share))
+    evidence[0] = 0
+    evidence = np.maximum.accumulate(evidence)
+
+    def strength(found: np.ndarray) -> np.ndarray:
+        return found @ evidence / np.sqrt(found.sum(1) + 1)
+
+    z = strength(found)
     shift = np.log(CUT / (1 - CUT)) - (best_cut(z, y, balanced=False) if len(np.unique(y)) == 2 else 5.0)
-    state: dict = {}
 
     def score(s: pd.Series) -> pd.Series:
-        if not state:
-            state["lengths"] = Lengths(ordinary, toxic)
-        z = np.array([evidence(body, state["lengths"], table) for body in s], float) + shift
-        return pd.Series(1 / (1 + np.exp(-z)))
+        return pd.Series(1 / (1 + np.exp(-strength(np.array([gains(body) for body in s]).reshape(-1, GAINS)) - shift)))
 
     return F.pandas_udf(score, "double")
 
