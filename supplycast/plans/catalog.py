@@ -5,10 +5,12 @@ Used by the command line (``python -m supplycast``) and the test suite.
 
 from __future__ import annotations
 
-from supplycast.plans import allocation, evaluation, forecasting, ledger, linkage, panel, series, stock
+from supplycast.plans import allocation, evaluation, forecasting, history, ledger, linkage, panel, series, stock
 from supplycast.streaming import reports as streams
 
 JOBS = {
+    "report_history": history.report_history,
+    "nowcast_dispensed": history.nowcast_dispensed,
     "stockout_days_by_facility": stock.stockout_days_by_facility,
     "stock_cover": stock.stock_cover,
     "unexplained_stock": stock.unexplained_stock,
@@ -115,6 +117,8 @@ JOBS = {
 KEYS = {
     "stockout_days_by_facility": ["org_unit", "product", "date"],
     "stock_cover": ["org_unit", "product"],
+    "report_history": ["org_unit", "period", "data_element", "version"],
+    "nowcast_dispensed": ["product", "date"],
     "unexplained_stock": ["org_unit", "product"],
     "redistribute_stock": ["product", "from_org_unit", "to_org_unit"],
     "stock_needed": ["date", "product"],
