@@ -1,7 +1,9 @@
 """Allocation properties: feasibility, optimality against exhaustive search, monotonicity."""
 
 import datetime as dt
+import hashlib
 import itertools
+import math
 
 import numpy as np
 import pytest
@@ -98,6 +100,22 @@ def test_allocation_report_is_sorted_and_filters_one_product(spark, mid_dir):
     assert len(one) == sum(r.product == report[0].product for r in report)
 
 
+def test_draws_come_from_the_digest_of_their_key_in_one_batch(spark):
+    """Keys of one md5 block and of more; a row without a forecast draws 0. No expression runs per draw."""
+    rows = spark.createDataFrame([(DAY, 3, 7, 30.0, 80.0), (DAY, 2**31 - 1, 2**62, 500.0, 90.0), (DAY, 1, 2, None, 80.0)],
+                                 "date date, product int, hf_pk long, mu double, sigma double")
+    drawn = A.demand_scenarios(rows, 120, seed=10**12)
+    assert "lambda" not in drawn._jdf.queryExecution().executedPlan().toString()
+    for r in drawn.collect():
+        for s, value in enumerate(r.draws, 1):
+            h = hashlib.md5(f"{10**12}:{DAY}:{r['product']}:{r.hf_pk}:{s}".encode()).hexdigest()
+            u1, u2 = ((int(h[i:i + 8], 16) + 0.5) / 2**32 for i in (0, 8))
+            z = math.sqrt(-2 * math.log(u1)) * math.cos(2 * math.pi * u2)
+            assert value == pytest.approx(0.0 if r.mu is None else max(0.0, r.mu + r.sigma * z), abs=1e-9)
+    ordered = A.demand_scenarios(rows, 120, seed=10**12, ordered=True)
+    assert [r.draws for r in ordered.collect()] == [sorted(r.draws) for r in drawn.collect()]
+
+
 def test_scenarios_are_the_draws_the_plan_ranks(spark, mid_dir):
     scen = plans.demand_scenarios(spark, mid_dir, n_scenarios=7)
     per_row = scen.groupBy("date", "product", "hf_pk").agg(
