@@ -86,3 +86,15 @@ def test_a_cell_that_changes_its_product_and_a_late_hour(spark, tmp_path):
         assert SR.stream_late_reports(spark, root).first().max_delay_days == 8
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
+    """Made-up reports in five files that are there when the stream starts."""
+    for i in range(5):
+        at = dt.datetime(2021, 2, 1 + i, tzinfo=dt.timezone.utc)
+        spark.createDataFrame([(202101, "u", "U CHP", "e", "x", str(i), 2021, 1, at, i)], SR.SCHEMAS["stock_reports"]) \
+             .coalesce(1).write.mode("append").parquet(f"{tmp_path}/stock_reports.parquet")
+    late = SR.stream_late_reports(spark, str(tmp_path)).collect()
+    assert [(r.org_unit, r.n_rows) for r in late] == [("u", 5)]
+    batches = os.listdir(os.path.join(SR._home(spark, "late_reports_45", str(tmp_path)), "late", "epochs"))
+    assert [b for b in batches if b.startswith("_epoch=")] == ["_epoch=0"]
