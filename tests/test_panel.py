@@ -65,6 +65,26 @@ def test_completeness_counts_entries_as_reported(spark):
     assert [(r.lowest, r.highest) for r in conflict] == [(3.0, 4.0)]
 
 
+def test_report_cells_are_shuffled_once(spark):
+    """Made-up reports: the same facility and month in two input partitions."""
+    rows = [("u", 202101, "A CHP", "e", "Drug - Quantity Dispensed (D)", v) for v in ("3", "3.0", "4", "x", "9", "3")]
+    reports = spark.createDataFrame(rows, "org_unit string, period int, org_unit_name string, data_element string, data_name string, value string")
+    elements = spark.createDataFrame([], "data_element_id string, name string")
+    cells = R.ingest_cells(reports.repartition(2), elements, [(1, "Drug")])
+    (cell,) = cells.collect()
+    assert (cell.lowest, cell.value, cell.n_values, cell.filled) == (3.0, 9.0, 4, True)
+    plan = cells._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_wide_report_keeps_element_names_and_rows_without_a_listed_one(spark):
+    rows = cells("a", "Zeta CHP", "CHP", "West", 10.0, 5.0)
+    rows += [(8, *rows[0][1:11], "Drug - Other", 1.0)]
+    wide = R.pivot_elements(spark.createDataFrame(rows, CELLS), ["Drug - Quantity Dispensed (D)", "Drug - 3.5 `mg`"])
+    assert wide.columns == ["hf_pk", "date", "Drug - Quantity Dispensed (D)", "Drug - 3.5 `mg`"]
+    assert sorted(tuple(r) for r in wide.collect()) == [(7, DAY, 10.0, None), (8, DAY, None, None)]
+
+
 def test_ingest_completes_the_outputs_that_a_failed_run_left_out(spark, small_dir, monkeypatch):
     def fail(*_):
         raise RuntimeError("lost")
