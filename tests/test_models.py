@@ -105,3 +105,8 @@ def test_backtest_forecasts_every_panel_row_of_the_month(spark):
     assert sorted((r.hf_pk, r.product) for r in out) == [(f, p) for f in range(12) for p in range(4)]
     actual = np.array([r.actual for r in out])
     assert np.abs(actual - [r.prediction for r in out]).mean() < np.abs(actual - actual.mean()).mean() / 2
+
+
+def test_tasks_of_a_forest_fit_share_an_executor():
+    """Each task holds the statistics of a whole batch of nodes, and an executor runs several tasks."""
+    assert 4 * MD.forest().getMaxMemoryInMB() <= 1024
