@@ -110,3 +110,10 @@ def test_backtest_forecasts_every_panel_row_of_the_month(spark):
 def test_tasks_of_a_forest_fit_share_an_executor():
     """Each task holds the statistics of a whole batch of nodes, and an executor runs several tasks."""
     assert 4 * MD.forest().getMaxMemoryInMB() <= 1024
+
+
+def test_small_tables_are_fitted_by_one_task(spark, planted):
+    """Every task of a fit sends the statistics of all nodes, so few rows need few tasks."""
+    rows = MD.by_rows(planted)
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == planted.count()
+    rows.unpersist()
