@@ -112,6 +112,15 @@ def test_tasks_of_a_forest_fit_share_an_executor():
     assert 4 * MD.forest().getMaxMemoryInMB() <= 1024
 
 
+def test_a_forest_is_fitted_a_few_trees_at_a_time(spark, planted, tmp_path, monkeypatch):
+    """Memory holds only trees with a bounded number of leaves, and the forecast still has every tree."""
+    monkeypatch.setattr(MD, "GROUP_LEAVES", 30)  # two trees with 14 leaves each
+    out = FC.ensemble(spark, planted, "2021-12-01", n_trees=19, model_path=str(tmp_path)).collect()
+    assert len(out) == 30 * 4 * 12 and {r.split for r in out} == {"train", "test"}
+    assert all(len(r.tree_demand) == 19 and r.prediction == pytest.approx(np.mean(r.tree_demand)) for r in out)
+    assert len(list(tmp_path.glob("trees_*"))) == 10
+
+
 def test_small_tables_are_fitted_by_one_task(spark, planted):
     """Every task of a fit sends the statistics of all nodes, so few rows need few tasks."""
     rows = MD.by_rows(planted)
